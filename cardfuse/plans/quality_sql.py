@@ -7,8 +7,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingest_ts DESC) = 1
 
 TXN_CORRECTIONS_SQL = """
 SELECT id, count(DISTINCT ingest_ts) AS versions, min(ingest_ts) AS first_ingest_ts,
-       max(ingest_ts) AS latest_ingest_ts, arg_min(amount, ingest_ts) AS first_amount,
-       arg_max(amount, ingest_ts) AS latest_amount
+       max(ingest_ts) AS latest_ingest_ts, arg_min_null(amount, ingest_ts) AS first_amount,
+       arg_max_null(amount, ingest_ts) AS latest_amount
 FROM card_txns
 GROUP BY id
 HAVING count(DISTINCT ingest_ts) >= 2
