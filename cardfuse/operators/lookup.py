@@ -53,6 +53,7 @@ class Lookup:
     optional: bool = False
     bounded: bool = False
     protect: Sequence[str] = field(default_factory=tuple)
+    nonempty: bool | None = None
 
 
 def _lower(names) -> set[str]:
@@ -71,12 +72,28 @@ def _qualify_name(prefix: str, name: str, taken: set[str]) -> str:
     return name
 
 
+def nonempty(tables: Sequence[DataFrame]) -> list[bool]:
+    """Whether each table has a row, answered by one job of ``LIMIT 1`` scans."""
+    if not tables:
+        return []
+    probes = [t.select(F.lit(i).alias("__probe")).limit(1) for i, t in enumerate(tables)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    found = {r[0] for r in union.collect()}
+    return [i in found for i in range(len(tables))]
+
+
 def active_lookups(lookups: Sequence[Lookup], skip_empty: bool = True) -> list[Lookup]:
     """The lookups that take part: optional ones with no rows or no key are left out.
 
-    A lookup hanging off a skipped lookup is skipped too. The emptiness test is
-    a ``LIMIT 1`` job on the lookup side only.
+    A lookup hanging off a skipped lookup is skipped too. The emptiness of
+    all optional lookups is tested together in one small job on the lookup
+    sides only; a lookup whose ``nonempty`` is already known is not probed.
     """
+    probe = [lk for lk in lookups if lk.optional and skip_empty and lk.nonempty is None
+             and lk.right_key in lk.table.columns]
+    has_rows = dict(zip((id(lk) for lk in probe), nonempty([lk.table for lk in probe])))
     kept: list[Lookup] = []
     names: set[str] = set()
     for lk in lookups:
@@ -85,7 +102,7 @@ def active_lookups(lookups: Sequence[Lookup], skip_empty: bool = True) -> list[L
         if lk.optional:
             if lk.right_key not in lk.table.columns:
                 continue
-            if skip_empty and lk.table.isEmpty():
+            if skip_empty and not (lk.nonempty if lk.nonempty is not None else has_rows[id(lk)]):
                 continue
         kept.append(lk)
         names.add(lk.name)

@@ -21,7 +21,7 @@ from cardfuse import schemas
 from cardfuse.functions.text import packed
 from cardfuse.operators import lookup as lk
 from cardfuse.operators.keys import key_align, latest_per_key, resolved_column
-from cardfuse.sources.json_files import code_list, fraud_labels_scan, scan_label_entries
+from cardfuse.sources.json_files import code_list, fraud_labels_scan, label_summary, scan_label_entries
 
 # Sentinels of the packed profile for a missed label and a missed card or holder.
 MISSED_LABEL = "0"
@@ -48,8 +48,11 @@ def current_codes(mcc_files: DataFrame, fact_key_type="int") -> DataFrame:
 
 def wide_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame,
                  mcc_files: DataFrame, warn: bool = True) -> list[lk.Lookup]:
+    """The four lookups of the wide profile; label files are summarised (and warned about) in one job."""
+    has_labels = label_summary(label_files, warn) > 0
     return [
-        lk.Lookup("labels", file_labels(label_files, warn), "transaction_id", "id", optional=True),
+        lk.Lookup("labels", file_labels(label_files, warn=False), "transaction_id", "id", optional=True,
+                  nonempty=has_labels),
         lk.Lookup("cards", cards, "id", "card_id", optional=True),
         lk.Lookup("users", users, "id", ("cards", "user_id"), optional=True),
         lk.Lookup("mcc", code_list(mcc_files, schemas.CURRENT_CODE_LIST), "mcc", "mcc",

@@ -49,18 +49,38 @@ def _is_json(c: Column) -> Column:
 
 
 def _last_per_key(m: Column) -> Column:
-    """Entries ``struct(k, p, v)`` of a parsed map, one per distinct key, the last occurrence."""
-    keys = F.map_keys(m)
-    vals = F.map_values(m)
-    entries = F.transform(keys, lambda k, i: F.struct(k.alias("k"), i.alias("p"), vals[i].alias("v")))
+    """Entries ``struct(k, p, v)`` of a parsed map, one per distinct key, the last occurrence.
+
+    The entries are sorted by (key, position) and each is paired with its
+    successor; an entry is kept when the successor has another key. Lambdas
+    only read their own argument, so nothing is recomputed per element.
+    """
+    zipped = F.arrays_zip(F.map_keys(m), F.sequence(F.lit(0), F.size(m) - 1), F.map_values(m))
+    entries = F.transform(zipped, lambda z: F.struct(z["0"].alias("k"), z["1"].alias("p"), z["2"].alias("v")))
     ordered = F.array_sort(entries)
-    return F.filter(ordered, lambda e, i: (i == F.size(ordered) - 1) | (ordered[i + 1]["k"] != e["k"]))
+    pairs = F.arrays_zip(ordered, F.slice(ordered, 2, F.greatest(F.size(ordered), F.lit(1))))
+    last = F.filter(pairs, lambda x: x["1"].isNull() | (x["1"]["k"] != x["0"]["k"]))
+    return F.when(F.size(m) > 0, F.transform(last, lambda x: x["0"])).otherwise(F.array().cast(
+        "array<struct<k:string,p:int,v:string>>"))
 
 
 def _all_present(arr: Column) -> Column:
     return F.forall(arr, lambda x: x.isNotNull())
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over at least as many tasks as the cluster has cores.
+
+    One Parquet row group of raw documents is read by a single task; parsing
+    is the expensive part, so a scan with fewer splits than cores is
+    repartitioned (a shuffle of the raw bodies) before it is parsed.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Per file: its parsed forms and a validity flag, computed once.
 
@@ -69,6 +89,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     JSON Lines file of objects), ``valid`` (the body, or every non-empty line
     of a ``.jsonl`` file, is valid JSON).
     """
+    files = spread(files)
     body = F.col("body")
     is_lines = F.lower(F.col("path")).endswith(".jsonl")
     lines = F.filter(F.split(body, "\n"), lambda ln: _strip(ln) != "")
@@ -122,15 +143,19 @@ def classify_label_files(label_files: DataFrame) -> DataFrame:
 
 
 def _label_entries() -> Column:
-    """Array of label entries ``struct(p, k, v)`` of a classified file (NULL when unusable)."""
-    tid_field = F.when(F.col("shape") == "records", F.lit("transaction_id")).otherwise(F.lit("id"))
+    """Array of label entries ``struct(p, t, i, v)`` of a classified file (NULL when unusable).
+
+    ``t`` and ``i`` hold a record's transaction_id and id fields; map entries
+    carry their key in both. The key is chosen per file after exploding.
+    """
     record_entries = F.transform(
         "recs",
-        lambda r, i: F.struct(i.alias("p"), r[tid_field].alias("k"), r["target"].alias("v")),
+        lambda r, i: F.struct(i.alias("p"), r["transaction_id"].alias("t"), r["id"].alias("i"),
+                              r["target"].alias("v")),
     )
     map_entries = F.transform(
         _last_per_key(F.col("label_map")),
-        lambda e: F.struct(e["p"].alias("p"), e["k"].alias("k"), e["v"].alias("v")),
+        lambda e: F.struct(e["p"].alias("p"), e["k"].alias("t"), e["k"].alias("i"), e["v"].alias("v")),
     )
     return (F.when(F.col("shape").isin("records", "records_id"), record_entries)
             .when(F.col("shape") == "map", map_entries))
@@ -138,26 +163,41 @@ def _label_entries() -> Column:
 
 def _label_rows(classified: DataFrame) -> DataFrame:
     """Label entries of classified files: ``file_id, received_at, pos, transaction_id, target``."""
+    key = F.when(F.col("shape") == "records_id", F.col("e.i")).otherwise(F.col("e.t"))
     return (classified.where(F.col("shape").isNotNull())
-            .select("file_id", "received_at", F.explode(_label_entries()).alias("e"))
+            .select("file_id", "received_at", "shape", F.explode(_label_entries()).alias("e"))
             .select(
                 "file_id",
                 "received_at",
                 F.col("e.p").alias("pos"),
-                F.col("e.k").try_cast("bigint").alias("transaction_id"),
+                key.try_cast("bigint").alias("transaction_id"),
                 F.col("e.v").alias("target"),
             ))
 
 
+def _warn(rows, kind: str) -> None:
+    for row in rows:
+        log.warning("unusable %s %s (%s): %s", kind, row.file_id, row.path, row.reason)
+
+
 def warn_unusable(classified: DataFrame, kind: str = "label file") -> None:
     """Log one warning per unusable file.
 
-    Only the ids, paths and reasons of unusable files travel to the Spark
-    driver, streamed partition by partition, never the bodies.
+    Only the ids, paths and reasons of unusable files reach the Spark
+    driver (one small row per file), never the bodies.
     """
-    rows = classified.where(F.col("reason").isNotNull()).select("file_id", "path", "reason")
-    for row in rows.toLocalIterator():
-        log.warning("unusable %s %s (%s): %s", kind, row.file_id, row.path, row.reason)
+    _warn(classified.where(F.col("reason").isNotNull()).select("file_id", "path", "reason").collect(), kind)
+
+
+def label_summary(label_files: DataFrame, warn: bool = True) -> int:
+    """Number of label rows the files yield, computed with the per-file warnings in one job."""
+    classified = classify_label_files(label_files)
+    unusable = F.when(F.col("reason").isNotNull(), F.struct("file_id", "path", "reason"))
+    labels = F.when(F.col("shape").isNotNull(), F.size(_label_entries())).otherwise(F.lit(0))
+    row = classified.agg(F.sum(labels).alias("labels"), F.collect_list(unusable).alias("unusable")).collect()[0]
+    if warn:
+        _warn(row.unusable, "label file")
+    return int(row.labels or 0)
 
 
 def scan_label_entries(label_files: DataFrame, warn: bool = False) -> DataFrame:
@@ -229,7 +269,7 @@ def key_alias(records: DataFrame, key: str = "transaction_id", alias: str = "id"
 
 def classify_object_files(files: DataFrame) -> DataFrame:
     """Files whose whole body is one JSON object; adds ``obj`` and ``reason``."""
-    parsed = files.select("*", _as_object(F.col("body")).alias("obj"))
+    parsed = spread(files).select("*", _as_object(F.col("body")).alias("obj"))
     reason = (F.when(F.col("obj").isNotNull(), F.lit(None).cast("string"))
               .when(_is_json(F.col("body")), F.lit("not_object"))
               .otherwise(F.lit("malformed")))
