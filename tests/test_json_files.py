@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime
-import json
 import logging
 
 import pytest
 
 from cardfuse.sources import json_files
 from cardfuse.sources.tables import read_table
+from tests import brute
 from tests.rows import assert_same_rows
 
 FILE_SCHEMA = "file_id bigint, path string, received_at timestamp_ntz, body string"
@@ -93,83 +93,14 @@ def test_json_map_scan_keeps_keys_exactly(spark):
 
 # ---------------------------------------------------------------- brute force over the tables
 
-class Pairs(list):
-    """A JSON object kept as its list of (key, value) pairs, repeated keys included."""
-
-
-def _load(text):
-    return json.loads(text, object_pairs_hook=Pairs, parse_int=str, parse_float=str)
-
-
-def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, str):
-        return v
-    return json.dumps(_plain(v), separators=(",", ":"))
-
-
-def _plain(v):
-    if isinstance(v, Pairs):
-        return {k: _plain(x) for k, x in v}
-    if isinstance(v, list):
-        return [_plain(x) for x in v]
-    if isinstance(v, str) and v.lstrip("-").replace(".", "", 1).isdigit():
-        return float(v) if "." in v else int(v)
-    return v
-
-
-def _get(obj: Pairs, key):
-    for k, v in obj:
-        if k == key:
-            return v, True
-    return None, False
-
-
-def _to_bigint(text):
-    try:
-        return int(str(text).strip())
-    except (TypeError, ValueError):
-        return None
-
-
-def expected_labels(path: str, body: str):
-    """(shape, [(transaction_id, target)]) by the documented shape rules, or (None, [])."""
-    try:
-        if path.lower().endswith(".jsonl"):
-            docs = [_load(line) for line in body.split("\n") if line.strip()]
-            recs = docs if docs and all(isinstance(d, Pairs) for d in docs) else None
-            obj = None
-        else:
-            doc = _load(body)
-            recs = doc if isinstance(doc, list) and doc and all(isinstance(d, Pairs) for d in doc) else None
-            obj = doc if isinstance(doc, Pairs) else None
-    except ValueError:
-        return None, []
-    if recs and any(_get(r, "transaction_id")[1] for r in recs):
-        return "records", [(_to_bigint(_text(_get(r, "transaction_id")[0])), _text(_get(r, "target")[0])) for r in recs]
-    if obj is not None:
-        if len(obj) == 1 and isinstance(obj[0][1], Pairs):
-            obj = obj[0][1]
-        last = {}
-        for k, v in obj:
-            last[k] = v
-        return "map", [(_to_bigint(k), _text(v)) for k, v in last.items()]
-    if recs and any(_get(r, "id")[1] for r in recs):
-        return "records_id", [(_to_bigint(_text(_get(r, "id")[0])), _text(_get(r, "target")[0])) for r in recs]
-    return None, []
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fraud_labels_scan_matches_brute_force(spark, data_root, folder):
     label_files = read_table(spark, f"{data_root}/{folder}", "label_files")
     expected, shapes = [], {}
     for r in label_files.collect():
-        shape, rows = expected_labels(r.path, r.body)
+        shape, rows = brute.label_entries(r.path, r.body)
         shapes[r.file_id] = shape
-        expected += [(r.file_id, t, v) for t, v in rows]
+        expected += [(r.file_id, t, v) for _, t, v in rows]
     got = [tuple(r) for r in json_files.fraud_labels_scan(label_files, warn=False).collect()]
     assert_same_rows(got, expected, "fraud_labels_scan")
     report, _ = json_files.label_file_validation(label_files)
