@@ -72,6 +72,23 @@ def _qualify_name(prefix: str, name: str, taken: set[str]) -> str:
     return name
 
 
+def freeze(lookups: Sequence[Lookup], folder: str) -> list[Lookup]:
+    """Write each lookup table once under ``folder`` and use the written copy.
+
+    For jobs that join the same lookups many times (every micro-batch of a
+    stream, every batch of an upsert): the label-file parse and the
+    latest-version aggregations then run once, and later joins scan Parquet.
+    ``folder`` should be below the cluster's shared checkpoint folder.
+    """
+    frozen = []
+    for i, x in enumerate(lookups):
+        path = f"{folder.rstrip('/')}/{i:02d}_{x.name}"
+        x.table.write.mode("overwrite").parquet(path)
+        table = x.table.sparkSession.read.schema(x.table.schema).parquet(path)
+        frozen.append(Lookup(x.name, table, x.right_key, x.on, x.optional, x.bounded, x.protect, x.nonempty))
+    return frozen
+
+
 def nonempty(tables: Sequence[DataFrame]) -> list[bool]:
     """Whether each table has a row, answered by one job of ``LIMIT 1`` scans."""
     if not tables:
