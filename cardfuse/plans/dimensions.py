@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from cardfuse.operators.keys import latest_per_key
 
 _COMMITS = "_commits"
+_BLOCK = "__block"
 
 
 class VersionedTable:
@@ -72,6 +73,58 @@ class VersionedTable:
         return True
 
 
+class BlockedTable(VersionedTable):
+    """A keyed table stored in blocks of consecutive integer keys, merged block by block.
+
+    A batch rewrites only the blocks its keys fall in (dynamic partition
+    overwrite), so the cost of a merge follows the batch, not the table. This
+    suits keys that rise with arrival time, such as transaction ids: a batch
+    of new arrivals touches the few newest blocks plus those of its late
+    corrections. Merges are idempotent, so a batch interrupted half way is
+    simply merged again on restart; the commit log records finished batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str | Sequence[str],
+                 schema: T.StructType, block_size: int):
+        super().__init__(spark, root, key, order, schema)
+        self.block_size = block_size
+
+    def _block(self):
+        return F.floor(F.col(self.key) / F.lit(self.block_size)).cast("bigint").alias(_BLOCK)
+
+    def _data(self) -> str:
+        return f"{self.root}/data"
+
+    def _stored(self) -> DataFrame | None:
+        if not self.committed_batches():
+            return None
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(_BLOCK, T.LongType())])) \
+            .parquet(self._data())
+
+    def current(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.drop(_BLOCK)
+
+    def merge(self, batch_id: str, batch: DataFrame) -> bool:
+        if batch_id in self.committed_batches():
+            return False
+        columns = [f.name for f in self.schema.fields]
+        incoming = batch.select(*columns).withColumn(_BLOCK, self._block())
+        # Only the ids of the touched blocks reach the Spark driver.
+        touched = [r[0] for r in incoming.select(_BLOCK).distinct().collect()]
+        stored = self._stored()
+        if stored is not None and touched:
+            incoming = incoming.unionByName(stored.where(F.col(_BLOCK).isin(touched)))
+        merged = latest_per_key(incoming, self.key, self.order)
+        (merged.repartition(_BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_BLOCK).parquet(self._data()))
+        (self.spark.createDataFrame([(batch_id, len(touched))], "batch_id string, version int")
+         .coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}"))
+        return True
+
+
 def card_history_scd2(cards: DataFrame) -> DataFrame:
     """Card versions as validity intervals ``[valid_from, valid_to)`` with a current flag.
 

@@ -33,3 +33,27 @@ def test_scd2_intervals_chain(spark, sf001):
     chained = hist.alias("a").join(hist.alias("b"), (F.col("a.id") == F.col("b.id")) &
                                    (F.col("a.valid_to") == F.col("b.valid_from")))
     assert chained.count() == hist.where("valid_to IS NOT NULL").count()
+
+
+def test_blocked_table_rewrites_only_touched_blocks(spark, sf001):
+    import os
+
+    from cardfuse.plans.dimensions import BlockedTable
+
+    txns = Tables(spark, sf001).card_txns
+    lo = txns.agg(F.min("id")).collect()[0][0]
+    early = txns.where(F.col("id") < lo + 1000)
+    late = txns.where(F.col("id") >= lo + 1000)
+    root = f"{scratch_dir()}/unified"
+    table = BlockedTable(spark, root, "id", "ingest_ts", schemas.CARD_TXNS, block_size=1000)
+    assert table.merge("early", early)
+    first_block = f"{root}/data/__block={lo // 1000}"
+    before = sorted(os.listdir(first_block)) if lo % 1000 == 0 else None
+    resumed = BlockedTable(spark, root, "id", "ingest_ts", schemas.CARD_TXNS, block_size=1000)
+    assert resumed.merge("late", late.where(F.col("id") >= (lo // 1000 + 1) * 1000))
+    assert resumed.merge("rest", late)
+    assert not resumed.merge("early", early)
+    if before is not None:
+        assert sorted(os.listdir(first_block)) == before
+    want = latest_per_key(txns, "id", "ingest_ts")
+    assert_same_rows(resumed.current().collect(), want.collect(), "blocked table")
