@@ -139,3 +139,15 @@ def card_history_scd2(cards: DataFrame) -> DataFrame:
         F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def holder_history_scd2(users: DataFrame) -> DataFrame:
+    """Card-holder versions as validity intervals ``[valid_from, valid_to)`` with a current flag."""
+    versions = latest_per_key(users.select("id", "updated_at", "name", "address", "yearly_income", "credit_score"),
+                              ["id", "updated_at"], "updated_at")
+    w = Window.partitionBy("id").orderBy("updated_at")
+    return versions.select(
+        "id", "name", "address", "yearly_income", "credit_score",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(w).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())

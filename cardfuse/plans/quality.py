@@ -185,3 +185,25 @@ def mcc_code_list_diff(mcc_files: DataFrame, old_path: str = schemas.CODE_LIST_2
               .when(~F.col("old_description").eqNullSafe(F.col("new_description")), F.lit("changed"))
               .otherwise(F.lit("same")))
     return both.select("mcc", "old_description", "new_description", change.alias("change"))
+
+
+def label_coverage_by_month(card_txns: DataFrame, fraud_labels: DataFrame, label_files: DataFrame) -> DataFrame:
+    """Per month of txn_ts: transactions with a CSV label, a file label, both or neither.
+
+    A label counts when its latest decision normalises to a flag (see
+    :func:`fraud_labels_clean`); file labels take the last one per
+    transaction. Shows gaps in either label delivery over time.
+    """
+    txns = txn_dedup_latest(card_txns, ["txn_ts"]).select("id", F.trunc(F.to_date("txn_ts"), "month").alias("month"))
+    csv = label_flags(fraud_labels).select(F.col("transaction_id").alias("id"), F.lit(True).alias("csv"))
+    files = (latest_file_labels(label_files, warn=False)
+             .where(fraud_flag(F.col("target")).isNotNull())
+             .select(F.col("transaction_id").alias("id"), F.lit(True).alias("file")))
+    joined = txns.join(csv, "id", "left").join(files, "id", "left")
+    has_csv, has_file = F.col("csv").isNotNull(), F.col("file").isNotNull()
+    return (joined.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("txns"),
+                 F.count_if(has_csv).alias("with_csv_label"),
+                 F.count_if(has_file).alias("with_file_label"),
+                 F.count_if(has_csv & has_file).alias("with_both"),
+                 F.count_if(~has_csv & ~has_file).alias("with_neither")))

@@ -64,6 +64,16 @@ SELECT id, user_id, card_type, credit_limit, card_on_dark_web, expires, updated_
 FROM v
 """
 
+HOLDER_HISTORY_SCD2_SQL = """
+WITH v AS (
+    SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY updated_at) = 1
+)
+SELECT id, name, address, yearly_income, credit_score, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) IS NULL AS is_current
+FROM v
+"""
+
 LOOKUP_LAST_WINS_SQL = """
 SELECT * FROM cards QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
 """

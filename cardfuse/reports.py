@@ -14,6 +14,7 @@ from cardfuse.operators import keys
 from cardfuse.operators.approx import approx_distinct_per_key, approx_quantiles_per_key, heavy_hitters
 from cardfuse.plans import activity, analytics, dimensions, fusion, links, models, quality
 from cardfuse.sources import json_files
+from cardfuse.session import scratch_path
 from cardfuse.sources.tables import Tables
 
 
@@ -151,8 +152,14 @@ def json_map_scan(spark: SparkSession, folder: str) -> DataFrame:
     return json_files.json_map_scan(_t(spark, folder).mcc_files)
 
 
-def label_file_validation(spark: SparkSession, folder: str) -> DataFrame:
-    report, _ = json_files.label_file_validation(_t(spark, folder).label_files)
+def label_file_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Per-file report; unusable files are written, whole, with their reason to ``quarantine``.
+
+    Without a path the quarantine goes to a fresh folder below the cluster's
+    checkpoint folder.
+    """
+    report, bad = json_files.label_file_validation(_t(spark, folder).label_files)
+    bad.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine-label-files"))
     return report
 
 
@@ -181,8 +188,10 @@ def txn_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return quality.txn_corrections(_t(spark, folder).card_txns)
 
 
-def txn_amount_parse(spark: SparkSession, folder: str) -> DataFrame:
-    parsed, _ = quality.txn_amount_parse(_t(spark, folder).card_txns)
+def txn_amount_parse(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Parsed amounts per row; rows with an unreadable amount are written, whole, to ``quarantine``."""
+    parsed, bad = quality.txn_amount_parse(_t(spark, folder).card_txns)
+    bad.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine-txn-amount"))
     return parsed
 
 
@@ -229,6 +238,15 @@ def card_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.card_history_scd2(_t(spark, folder).cards)
 
 
+def holder_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.holder_history_scd2(_t(spark, folder).users)
+
+
+def label_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return quality.label_coverage_by_month(t.card_txns, t.fraud_labels, t.label_files)
+
+
 # ---------------------------------------------------------------- analytics
 
 def fraud_rate_by_mcc(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,8 +358,6 @@ def user_link_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    from cardfuse.session import scratch_path
-
     t = _t(spark, folder)
     report, _ = models.fraud_classifier(t.card_txns, t.fraud_labels, t.cards, t.users, t.mcc_files,
                                         model_path=scratch_path(spark, "fraud-model"))

@@ -77,7 +77,7 @@ def spread(files: DataFrame) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
+        return files.repartition(cores, "file_id")
     return files
 
 

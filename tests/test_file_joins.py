@@ -274,3 +274,20 @@ def test_collision_rename(spark, case):
     assert qualify == reports.fuse_qualified(spark, folder).columns
     for names in (suffix, qualify):
         assert len({n.lower() for n in names}) == len(names)
+
+
+def test_label_coverage_by_month(spark, case):
+    check(spark, case, "label_coverage_by_month", """
+WITH latest AS (SELECT id, CAST(date_trunc('month', txn_ts) AS DATE) AS month FROM card_txns
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingest_ts DESC) = 1),
+csv AS (SELECT transaction_id FROM fraud_labels
+        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY labelled_at DESC) = 1
+            AND lower(trim(target)) IN ('yes', 'no')),
+fl AS (SELECT transaction_id FROM file_labels WHERE transaction_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, file_id DESC, pos DESC) = 1
+           AND lower(trim(target)) IN ('yes', 'no'))
+SELECT month, count(*) AS txns, count(c.transaction_id) AS with_csv_label, count(f.transaction_id) AS with_file_label,
+       count(*) FILTER (WHERE c.transaction_id IS NOT NULL AND f.transaction_id IS NOT NULL) AS with_both,
+       count(*) FILTER (WHERE c.transaction_id IS NULL AND f.transaction_id IS NULL) AS with_neither
+FROM latest l LEFT JOIN csv c ON l.id = c.transaction_id LEFT JOIN fl f ON l.id = f.transaction_id
+GROUP BY month""")

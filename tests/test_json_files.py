@@ -105,3 +105,17 @@ def test_fraud_labels_scan_matches_brute_force(spark, data_root, folder):
     assert_same_rows(got, expected, "fraud_labels_scan")
     report, _ = json_files.label_file_validation(label_files)
     assert {r.file_id: r.shape for r in report.collect()} == shapes
+
+
+def test_quarantine_tables_are_written(spark, sf001):
+    import os
+
+    from cardfuse import reports
+    from tests.conftest import scratch_dir
+
+    labels_q, amounts_q = f"{scratch_dir()}/labels", f"{scratch_dir()}/amounts"
+    report = reports.label_file_validation(spark, sf001, quarantine=labels_q)
+    assert spark.read.parquet(labels_q).count() == report.where("reason IS NOT NULL").count()
+    parsed = reports.txn_amount_parse(spark, sf001, quarantine=amounts_q)
+    assert spark.read.parquet(amounts_q).count() == parsed.where("NOT valid").count()
+    assert os.path.exists(labels_q) and os.path.exists(amounts_q)
