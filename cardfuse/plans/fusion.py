@@ -49,7 +49,7 @@ def current_codes(mcc_files: DataFrame, fact_key_type="int") -> DataFrame:
 def wide_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame,
                  mcc_files: DataFrame, warn: bool = True) -> list[lk.Lookup]:
     """The four lookups of the wide profile; label files are summarised (and warned about) in one job."""
-    has_labels = label_summary(label_files, warn) > 0
+    has_labels = label_summary(label_files, warn)
     return [
         lk.Lookup("labels", file_labels(label_files, warn=False), "transaction_id", "id", optional=True,
                   nonempty=has_labels),

@@ -30,12 +30,13 @@ _MAP = "map<string,string>"
 _ARRAY = "array<string>"
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+def _starts(c: Column, ch: str) -> Column:
+    """True when the first non-blank character of the text is ``ch`` (reads only the leading blanks)."""
+    return F.regexp_extract(c, r"^\s*(\S)", 1) == F.lit(ch)
 
 
-def _starts(c: Column, ch: str) -> Column:
-    return F.substring(_strip(c), 1, 1) == F.lit(ch)
+def _blank(c: Column) -> Column:
+    return ~c.rlike(r"\S")
 
 
 def _as_object(c: Column) -> Column:
@@ -92,19 +93,23 @@ def parse_files(files: DataFrame) -> DataFrame:
     files = spread(files)
     body = F.col("body")
     is_lines = F.lower(F.col("path")).endswith(".jsonl")
-    lines = F.filter(F.split(body, "\n"), lambda ln: _strip(ln) != "")
+    lines = F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln))
     line_objs = F.transform(lines, _as_object)
     elems = F.when(_starts(body, "["), F.from_json(body, _ARRAY))
     elem_objs = F.transform(elems, _as_object)
     recs = (F.when(is_lines, F.when(_all_present(line_objs), line_objs))
             .otherwise(F.when(_all_present(elem_objs), elem_objs)))
-    valid = F.when(is_lines, F.forall(lines, _is_json)).otherwise(_is_json(body))
-    return files.select(
+    parsed = files.select(
         "*",
         F.when(~is_lines, _as_object(body)).alias("obj"),
+        elems.alias("elems"),
         recs.alias("recs"),
-        valid.alias("valid"),
     )
+    # Validity needs a parse of its own only for bodies that are neither an object nor an array.
+    valid = (F.when(is_lines, F.forall(F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln)), _is_json))
+             .when(F.col("obj").isNotNull() | F.col("elems").isNotNull(), F.lit(True))
+             .otherwise(_is_json(body)))
+    return parsed.withColumn("valid", valid).drop("elems")
 
 
 def _some_record_has(key: str) -> Column:
@@ -164,7 +169,9 @@ def _label_entries() -> Column:
 def _label_rows(classified: DataFrame) -> DataFrame:
     """Label entries of classified files: ``file_id, received_at, pos, transaction_id, target``."""
     key = F.when(F.col("shape") == "records_id", F.col("e.i")).otherwise(F.col("e.t"))
-    return (classified.where(F.col("shape").isNotNull())
+    # Unusable files have NULL entries and explode to nothing; no filter on the parsed
+    # columns, which the optimizer would push below the parse and so repeat it.
+    return (classified
             .select("file_id", "received_at", "shape", F.explode(_label_entries()).alias("e"))
             .select(
                 "file_id",
@@ -184,20 +191,27 @@ def warn_unusable(classified: DataFrame, kind: str = "label file") -> None:
     """Log one warning per unusable file.
 
     Only the ids, paths and reasons of unusable files reach the Spark
-    driver (one small row per file), never the bodies.
+    driver (one small row per file), never the bodies. They are gathered by
+    an aggregate rather than a filter, so each body is parsed once.
     """
-    _warn(classified.where(F.col("reason").isNotNull()).select("file_id", "path", "reason").collect(), kind)
+    unusable = F.when(F.col("reason").isNotNull(), F.struct("file_id", "path", "reason"))
+    _warn(classified.agg(F.collect_list(unusable).alias("u")).collect()[0].u, kind)
 
 
-def label_summary(label_files: DataFrame, warn: bool = True) -> int:
-    """Number of label rows the files yield, computed with the per-file warnings in one job."""
+def label_summary(label_files: DataFrame, warn: bool = True) -> bool:
+    """Whether the files yield any label row, computed with the per-file warnings in one job.
+
+    A usable file yields a row exactly when its record list or object is not
+    empty, so the repeated-key resolution is not needed for the answer.
+    """
     classified = classify_label_files(label_files)
     unusable = F.when(F.col("reason").isNotNull(), F.struct("file_id", "path", "reason"))
-    labels = F.when(F.col("shape").isNotNull(), F.size(_label_entries())).otherwise(F.lit(0))
-    row = classified.agg(F.sum(labels).alias("labels"), F.collect_list(unusable).alias("unusable")).collect()[0]
+    entries = (F.when(F.col("shape").isin("records", "records_id"), F.size("recs"))
+               .when(F.col("shape") == "map", F.size("label_map")).otherwise(F.lit(0)))
+    row = classified.agg(F.max(entries).alias("most"), F.collect_list(unusable).alias("unusable")).collect()[0]
     if warn:
         _warn(row.unusable, "label file")
-    return int(row.labels or 0)
+    return bool(row.most and row.most > 0)
 
 
 def scan_label_entries(label_files: DataFrame, warn: bool = False) -> DataFrame:
@@ -240,7 +254,9 @@ def json_records_scan(label_files: DataFrame) -> DataFrame:
     Record fields are returned as text: a JSON string's content or a number's
     digits, NULL when absent or null. Files of any other form give no rows.
     """
-    parsed = parse_files(label_files).where(F.size("recs") > 0)
+    # posexplode gives no rows for a NULL or empty array; a filter here would be pushed
+    # below the parse and repeat it.
+    parsed = parse_files(label_files)
     return (parsed.select("file_id", F.posexplode("recs").alias("pos", "r"))
             .select(
                 "file_id",
@@ -287,8 +303,8 @@ def json_map_scan(files: DataFrame, key_name: str = "mcc", value_name: str = "mc
     classified = classify_object_files(files)
     if warn:
         warn_unusable(classified, "object file")
-    return (classified.where(F.col("obj").isNotNull())
-            .select("file_id", F.explode(_last_per_key(F.col("obj"))).alias("e"))
+    return (classified
+            .select("file_id", F.explode(F.when(F.col("obj").isNotNull(), _last_per_key(F.col("obj")))).alias("e"))
             .select("file_id", F.col("e.k").alias(key_name), F.col("e.v").alias(value_name)))
 
 
