@@ -180,3 +180,19 @@ def expired_card_usage(card_txns: DataFrame, cards: DataFrame) -> DataFrame:
     txns = txn_dedup_latest(card_txns, ["card_id", "txn_ts"]).select("id", "card_id", "txn_ts")
     return (txns.join(card_rows, "card_id").where(after_month)
             .select("id", "card_id", "txn_ts", "expires"))
+
+
+def fraud_rate_by_merchant_city_online(card_txns: DataFrame, fraud_labels: DataFrame) -> DataFrame:
+    """Fraud rate of labelled transactions per merchant city, split into online and in-person use.
+
+    ``online`` is true for the ``Online`` entry channel; ``txn_count`` counts
+    all of the city's transactions in that split, labelled or not.
+    """
+    txns = txn_dedup_latest(card_txns, ["merchant_city", "use_chip"]).select(
+        "id", "merchant_city", (F.col("use_chip") == "Online").alias("online"))
+    flags = label_flags(fraud_labels).withColumnRenamed("transaction_id", "id")
+    return (txns.join(flags, "id", "left").groupBy("merchant_city", "online")
+            .agg(F.count(F.lit(1)).alias("txn_count"), F.count("is_fraud").alias("labelled"),
+                 F.count_if(F.col("is_fraud")).alias("frauds"))
+            .where(F.col("labelled") > 0)
+            .withColumn("fraud_rate", F.col("frauds") / F.col("labelled")))

@@ -151,3 +151,12 @@ WHERE regexp_full_match(c.expires, '(0[1-9]|1[0-2])/[0-9]{4}')
   AND l.txn_ts >= CAST(make_date(CAST(substr(c.expires, 4, 4) AS INTEGER),
                                  CAST(substr(c.expires, 1, 2) AS INTEGER), 1) + INTERVAL 1 MONTH AS TIMESTAMP)
 """
+
+FRAUD_RATE_BY_MERCHANT_CITY_ONLINE_SQL = _BASE + """
+SELECT l.merchant_city, l.use_chip = 'Online' AS online, count(*) AS txn_count, count(f.is_fraud) AS labelled,
+       count(*) FILTER (WHERE f.is_fraud) AS frauds,
+       (count(*) FILTER (WHERE f.is_fraud))::DOUBLE / count(f.is_fraud) AS fraud_rate
+FROM latest l LEFT JOIN flags f ON l.id = f.transaction_id
+GROUP BY 1, 2
+HAVING count(f.is_fraud) > 0
+"""

@@ -304,6 +304,11 @@ def dark_web_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dark_web_exposure(t.card_txns, t.fraud_labels, t.cards)
 
 
+def fraud_rate_by_merchant_city_online(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return analytics.fraud_rate_by_merchant_city_online(t.card_txns, t.fraud_labels)
+
+
 def expired_card_usage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return analytics.expired_card_usage(t.card_txns, t.cards)
