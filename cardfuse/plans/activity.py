@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardfuse.functions.money import SUM_TYPE, amount_usd, sum_usd
-from cardfuse.operators.timeline import carry_last, previous_value, running_total, trailing_count
+from cardfuse.operators.timeline import carry_last, running_total, sessionize, trailing_count
 from cardfuse.plans.quality import txn_dedup_latest
 
 # A refund reverses a purchase made at most this many days earlier.
@@ -94,11 +94,7 @@ def card_sessions(card_txns: DataFrame) -> DataFrame:
     """Sessions of each card separated by more than thirty minutes without use."""
     txns = (_card_rows(card_txns, ["card_id", "txn_ts", "amount"])
             .select("id", "card_id", "txn_ts", amount_usd(F.col("amount")).alias("amt")))
-    order = ["txn_ts", "id"]
-    with_prev = previous_value(txns, "card_id", order, F.col("txn_ts"), "prev_ts")
-    starts = (F.col("prev_ts").isNull() |
-              (F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("txn_ts")) > SESSION_GAP_SECONDS * 1_000_000))
-    sessions = carry_last(with_prev, "card_id", order, F.when(starts, F.col("txn_ts")), "session_start")
+    sessions = sessionize(txns, "card_id", ["txn_ts", "id"], SESSION_GAP_SECONDS, "session_start")
     return (sessions.groupBy("card_id", "session_start")
             .agg(F.max("txn_ts").alias("session_end"), F.count(F.lit(1)).alias("txn_count"),
                  sum_usd(F.col("amt")).alias("net_usd")))
