@@ -166,19 +166,44 @@ def miss_defaults(card_txns: DataFrame, fraud_labels: DataFrame, cards: DataFram
     )
 
 
+def wide_multiplicity(card_txns: DataFrame, label_files: DataFrame, cards: DataFrame, users: DataFrame,
+                      mcc_files: DataFrame) -> DataFrame:
+    """Per transaction row, ``id`` and ``wide``: how many rows the wide profile makes of it.
+
+    The product of its match counts: labels of its id, then each matching card
+    row times that card's matching holder rows, then codes (a miss counts
+    1). Computed from per-key counts, so the fan-out is never materialised.
+    """
+    labels = (file_labels(label_files, warn=False).where(F.col("transaction_id").isNotNull())
+              .groupBy(F.col("transaction_id").alias("id")).agg(F.count(F.lit(1)).alias("n_labels")))
+    holders = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("n_holders"))
+    card_rows = (cards.where(F.col("id").isNotNull()).select("id", "user_id")
+                 .join(holders, "user_id", "left")
+                 .groupBy(F.col("id").alias("card_id"))
+                 .agg(F.sum(F.coalesce("n_holders", F.lit(1))).alias("n_cards")))
+    codes = current_codes(mcc_files).groupBy("mcc").agg(F.count(F.lit(1)).alias("n_codes"))
+    return (card_txns.select("id", "card_id", "mcc")
+            .join(labels, "id", "left")
+            .join(card_rows, "card_id", "left")
+            .join(F.broadcast(codes), "mcc", "left")
+            .select("id", (F.coalesce("n_labels", F.lit(1)) * F.coalesce("n_cards", F.lit(1))
+                           * F.coalesce("n_codes", F.lit(1))).cast("bigint").alias("wide")))
+
+
 def fused_row_count(card_txns: DataFrame, label_files: DataFrame, fraud_labels: DataFrame, cards: DataFrame,
                     users: DataFrame, mcc_files: DataFrame) -> DataFrame:
-    """Rows each profile produces: ``profile, fused_rows``, computed in one job."""
-    profiles = {
-        "wide": fuse_wide(card_txns, label_files, cards, users, mcc_files, warn=False),
-        "qualified": fuse_qualified(card_txns, label_files, cards, users, mcc_files, warn=False),
-        "overlay": fuse_overlay(card_txns, label_files, cards, users, mcc_files, warn=False),
-        "packed": fuse_packed(card_txns, fraud_labels, cards, users),
-    }
-    counts = [df.agg(F.count(F.lit(1)).alias("fused_rows")).select(F.lit(name).alias("profile"), "fused_rows")
-              for name, df in profiles.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Rows each profile writes: ``profile, fused_rows``, from one pass over the transactions.
 
+    ``overlay`` and ``packed`` keep one row per transaction (every lookup is
+    reduced to one row per key), so they write as many rows as the feed has;
+    ``wide`` and ``qualified`` write the sum of :func:`wide_multiplicity`.
+    """
+    totals = wide_multiplicity(card_txns, label_files, cards, users, mcc_files).agg(
+        F.count(F.lit(1)).alias("fact"), F.coalesce(F.sum("wide"), F.lit(0)).cast("bigint").alias("wide"))
+    return totals.select(F.explode(F.array(
+        F.struct(F.lit("wide").alias("profile"), F.col("wide").alias("fused_rows")),
+        F.struct(F.lit("qualified").alias("profile"), F.col("wide").alias("fused_rows")),
+        F.struct(F.lit("overlay").alias("profile"), F.col("fact").alias("fused_rows")),
+        F.struct(F.lit("packed").alias("profile"), F.col("fact").alias("fused_rows")),
+    )).alias("r")).select("r.profile", "r.fused_rows")

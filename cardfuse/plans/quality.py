@@ -13,7 +13,7 @@ from cardfuse import schemas
 from cardfuse.functions.labels import fraud_flag
 from cardfuse.functions.money import amount_usd
 from cardfuse.operators.keys import latest_per_key
-from cardfuse.plans.fusion import current_codes, file_labels, latest_file_labels
+from cardfuse.plans.fusion import current_codes, file_labels, latest_file_labels, wide_multiplicity
 from cardfuse.sources.json_files import code_list
 
 MICROS_PER_SECOND = 1_000_000
@@ -137,25 +137,11 @@ def join_fanout_by_transaction(card_txns: DataFrame, label_files: DataFrame, car
                                users: DataFrame, mcc_files: DataFrame) -> DataFrame:
     """Transactions that the wide enrichment repeats beyond their repetition in the feed.
 
-    The wide row count of a transaction row is the product of its match counts
-    (labels, then cards times their holders, then codes; a miss counts 1). It
-    is computed from per-key counts, so the fan-out is never materialised.
+    The wide row count of each transaction row comes from per-key match
+    counts (:func:`cardfuse.plans.fusion.wide_multiplicity`), so the fan-out
+    is never materialised.
     """
-    labels = (file_labels(label_files, warn=False).where(F.col("transaction_id").isNotNull())
-              .groupBy(F.col("transaction_id").alias("id")).agg(F.count(F.lit(1)).alias("n_labels")))
-    holders = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("n_holders"))
-    card_rows = (cards.where(F.col("id").isNotNull()).select("id", "user_id")
-                 .join(holders, "user_id", "left")
-                 .groupBy(F.col("id").alias("card_id"))
-                 .agg(F.sum(F.coalesce("n_holders", F.lit(1))).alias("n_cards")))
-    codes = (current_codes(mcc_files).groupBy("mcc").agg(F.count(F.lit(1)).alias("n_codes")))
-    per_row = (card_txns.select("id", "card_id", "mcc")
-               .join(labels, "id", "left")
-               .join(card_rows, "card_id", "left")
-               .join(F.broadcast(codes), "mcc", "left")
-               .select("id", (F.coalesce("n_labels", F.lit(1)) * F.coalesce("n_cards", F.lit(1))
-                              * F.coalesce("n_codes", F.lit(1))).alias("wide")))
+    per_row = wide_multiplicity(card_txns, label_files, cards, users, mcc_files)
     return (per_row.groupBy("id").agg(F.count(F.lit(1)).alias("fact_rows"),
                                       F.sum("wide").cast("bigint").alias("wide_rows"))
             .where(F.col("wide_rows") > F.col("fact_rows")))

@@ -291,3 +291,11 @@ SELECT month, count(*) AS txns, count(c.transaction_id) AS with_csv_label, count
        count(*) FILTER (WHERE c.transaction_id IS NULL AND f.transaction_id IS NULL) AS with_neither
 FROM latest l LEFT JOIN csv c ON l.id = c.transaction_id LEFT JOIN fl f ON l.id = f.transaction_id
 GROUP BY month""")
+
+
+def test_fused_row_count(spark, case):
+    folder, con = case
+    wide = con.sql(f"SELECT count(*) FROM ({WIDE_SQL})").fetchall()[0][0]
+    fact = con.sql("SELECT count(*) FROM card_txns").fetchall()[0][0]
+    got = {r.profile: r.fused_rows for r in reports.fused_row_count(spark, folder).collect()}
+    assert got == {"wide": wide, "qualified": wide, "overlay": fact, "packed": fact}
