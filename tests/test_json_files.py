@@ -119,3 +119,19 @@ def test_quarantine_tables_are_written(spark, sf001):
     parsed = reports.txn_amount_parse(spark, sf001, quarantine=amounts_q)
     assert spark.read.parquet(amounts_q).count() == parsed.where("NOT valid").count()
     assert os.path.exists(labels_q) and os.path.exists(amounts_q)
+
+
+def test_key_typing_per_file(spark):
+    from pyspark.sql import types as T
+
+    from cardfuse.operators.keys import lookup_key_typing, typed_keys
+
+    df = files(spark, ['{"1": "a", " 2 ": "b"}', '{"1": "a", "x": "b"}'])
+    rows = json_files.json_map_scan(df, warn=False)
+    typing = {r.file_id: (r.key_type, r.codes) for r in lookup_key_typing(rows, T.IntegerType()).collect()}
+    assert typing == {0: ("BIGINT", 2), 1: ("STRING", 2)}
+    text_fact = {r.file_id: r.key_type for r in lookup_key_typing(rows, T.StringType()).collect()}
+    assert text_fact == {0: "STRING", 1: "STRING"}
+    typed = sorted((r.file_id, r.mcc, r.mcc_bigint)
+                   for r in typed_keys(rows, lookup_key_typing(rows, T.IntegerType())).collect())
+    assert typed == [(0, " 2 ", 2), (0, "1", 1), (1, "1", None), (1, "x", None)]
