@@ -1,12 +1,16 @@
 """Connected components of an undirected edge list, as iterated DataFrame joins.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label. Rounds repeat until no label
-changes; the number of rounds grows with the logarithm of the component
-diameter rather than the diameter itself. Each round's labels are written
-through ``checkpoint()`` to the cluster's checkpoint folder, so the lineage
-stays one round long and a lost executor recomputes at most one round.
+Alternating star steps: a *large star* links every larger neighbour of a node
+to the smallest node the node knows, a *small star* does the same for the
+smaller neighbours. Both relink whole neighbourhoods, roots included, so long
+chains shrink by a constant factor a round and no bound on the rounds is
+needed: the steps stop at a fixed point, where every node points at the
+smallest node of its component.
+
+The smallest neighbour is a ``min`` aggregated before the shuffle and joined
+back, so a node with very many edges never has to fit one task. Each round's
+edges are written below the shared checkpoint folder, which keeps the lineage
+one round long.
 """
 
 from __future__ import annotations
@@ -16,37 +20,40 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardfuse.session import staged
+
 log = logging.getLogger("cardfuse")
 
-MAX_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component`` for every node with an edge; ``component`` is the smallest node id in it."""
-    from cardfuse.session import checkpoint_root
-
-    checkpoint_root(edges.sparkSession)
-    e = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
-    labels = labels.checkpoint()
-    for rnd in range(max_rounds):
-        # Smallest label among the node's neighbours.
-        hop = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
-               .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(hop, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: take the label of the label.
-        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-        new = jump.select("node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            log.info("components converged after %d rounds", rnd + 1)
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.min("lo").alias("least")).select("hi", F.least("hi", "least").alias("least"))
+    return (both.join(least, "hi").where(F.col("lo") > F.col("hi"))
+            .select(F.col("lo").alias("hi"), F.col("least").alias("lo")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
+    moved = (edges.join(least, "hi").where(F.col("lo") != F.col("least"))
+             .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
+    return moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node with an edge; ``component`` is the smallest node in it.
+
+    Edges with a NULL end and loops are ignored. Nodes may be of any type with an order.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
+    links = staged(ends.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links")
+    before, rounds = None, 0
+    while True:
+        # The sum of hashes does not depend on row order; decimals cannot overflow.
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        before, rounds = state, rounds + 1
+        links = staged(_small_star(_large_star(links)), "links")
+    log.info("components settled after %d rounds", rounds)
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)

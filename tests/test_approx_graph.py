@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import random
 
+import pytest
 
 from cardfuse import reports
 from cardfuse.operators.graph import connected_components
@@ -89,9 +92,19 @@ def test_components_match_union_find(spark, sf001):
         assert r.component_id == want[r.user_id] and r.component_size == sizes[r.component_id]
 
 
-def test_components_of_a_long_chain(spark):
-    # A path 1-2-...-64 plus a separate pair, made up for the test.
-    pairs = [(i, i + 1) for i in range(1, 64)] + [(100, 101)]
+@pytest.mark.parametrize("order", ["smallest_at_far_end", "shuffled"])
+def test_components_of_a_long_chain(spark, caplog, order):
+    ids = list(range(1000, 0, -1))
+    if order == "shuffled":
+        random.Random(5).shuffle(ids)
+    # A path through 1,000 made-up nodes, a separate pair, a loop and edges without an end.
+    pairs = [*zip(ids, ids[1:]), (2000, 2001), (7, 7), (None, 3), (4, None)]
     edges = spark.createDataFrame(pairs, "src long, dst long")
-    got = {r.node: r.component for r in connected_components(edges).collect()}
-    assert got == {**{i: 1 for i in range(1, 65)}, 100: 100, 101: 100}
+    with caplog.at_level(logging.INFO, logger="cardfuse"):
+        got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**{i: 1 for i in ids}, 2000: 2000, 2001: 2000}
+    assert caplog.records[-1].args[0] <= 20
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []
