@@ -31,6 +31,8 @@ RECALL = 0.995
 HASHES = 128
 # Texts of one pivot that are compared with each other in one task.
 BLOCK = 400
+# Word hashes that a Python worker remembers.
+REMEMBERED = 300_000
 
 WORD = re.compile(r"\w+")
 
@@ -61,10 +63,10 @@ def banding(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, remembered while a worker lives; emptied when it holds a million."""
+    """64-bit hashes of words, remembered while a worker lives; emptied when it holds too many."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         value = self[word] = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
         return value
@@ -102,12 +104,10 @@ def band_hashes(tokens: list[str], n: int, bands: int, rows: int) -> np.ndarray:
 def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = [words(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "id": batch["id"],
-                "text_key": [hashlib.md5(" ".join(w).encode()).digest() if w else None for w in tokens],
-                "bands": [band_hashes(w, n, bands, rows) for w in tokens],
-            })
+            # One text's words at a time: a batch's words take ten times the room of its texts.
+            signed = [(hashlib.md5(" ".join(w).encode()).digest() if w else None, band_hashes(w, n, bands, rows))
+                      for w in map(words, batch["text"])]
+            yield pd.DataFrame({"id": batch["id"], "text_key": [k for k, _ in signed], "bands": [b for _, b in signed]})
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInPandas(sign, f"id {kind}, text_key binary, bands array<bigint>")
