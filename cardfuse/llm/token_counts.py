@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 LIMIT = 2048
 CALL_BYTES = 1_000_000
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 SPACES = re.compile(r"[ \t\n\r]+")
 
@@ -63,12 +63,29 @@ class Counter:
     def count(self, texts: list[str | None]) -> list[int]:
         if not self.by_piece:
             return list(self._lengths([t or "" for t in texts]))
-        if len(self.known) > REMEMBERED:
-            self.known = {"": 0}
-        pieces = [SPACES.split(t) if t else [] for t in texts]
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._lengths(new)))
-        return [sum(map(self.known.__getitem__, p)) for p in pieces]
+        out: list[int] = []
+        for part in _by_size(texts):
+            if len(self.known) > REMEMBERED:
+                self.known = {"": 0}
+            pieces = [SPACES.split(t) if t else [] for t in part]
+            new = list(set().union(*pieces) - self.known.keys())
+            self.known.update(zip(new, self._lengths(new)))
+            out += [sum(map(self.known.__getitem__, p)) for p in pieces]
+        return out
+
+
+def _by_size(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Consecutive texts in lists of about ``CALL_BYTES`` characters."""
+    part: list[str | None] = []
+    size = 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= CALL_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 @lru_cache(maxsize=1)

@@ -36,6 +36,8 @@ MARGIN = 2.5
 LENGTH_POWER = 0.75
 # Different contexts that a word needs in the toxic texts to count as evidence.
 CONTEXTS = 3
+# Counted words or pairs that a Python worker holds before it passes them on.
+HELD = 300_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -74,6 +76,9 @@ def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
             seen: Counter[str] = Counter()
             for text in batch["text"]:
                 seen.update(set(words(text)))
+                if len(seen) > HELD:
+                    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+                    seen.clear()
             yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
     return (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n bigint")
@@ -85,10 +90,13 @@ def _contexts(sample: DataFrame) -> DataFrame:
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, group in batch.groupby("label"):
-                seen = set()
+                seen: set[tuple[str, str]] = set()
                 for text in group["text"]:
                     tokens = words(text)
                     seen.update(zip(["", *tokens], tokens))
+                    if len(seen) > HELD:
+                        yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
+                        seen.clear()
                 yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
 
     found = sample.select("label", "text").mapInPandas(pairs, "before string, word string, label int")
