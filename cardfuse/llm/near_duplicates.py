@@ -211,7 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .where("size > 1").select("bucket", F.col("top.id").alias("pivot")))
     pairs = staged(banded.join(buckets, "bucket").where("id != pivot").select("pivot", "id").distinct(), "pairs")
     wanted = pairs.select("id").unionByName(pairs.select(F.col("pivot").alias("id"))).distinct()
-    texts = staged(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
+    # The ids grow with the corpus, so they are never sent to every executor.
+    texts = staged(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
 
     compared = staged(_compared(pairs, texts, ngram), "similarities")
     links = staged(compared.where(F.col("similarity") >= threshold).select(F.col("pivot").alias("src"), F.col("id").alias("dst"))
