@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import re
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -101,7 +100,7 @@ def _scanner(index):
 @F.pandas_udf(SPANS)
 def _united(spans: pd.Series) -> pd.Series:
     """Spans found with several tables, without overlaps."""
-    return pd.Series([[{"first": a, "last": b} for a, b in _merged([(s["first"], s["last"]) for s in chain.from_iterable(found)])]
+    return pd.Series([[{"first": a, "last": b} for a, b in _merged([(s["first"], s["last"]) for s in found])]
                       for found in spans])
 
 
@@ -130,7 +129,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
         docs = docs.withColumn(name, _scanner(index)(F.col(text_col).cast("binary")))
         if k + 1 < tables:
             docs = staged(docs, "scanned")
-    spans = F.col(names[0])["spans"] if tables == 1 else _united(F.array(*(F.col(n)["spans"] for n in names)))
+    spans = F.col(names[0])["spans"] if tables == 1 else _united(F.flatten(F.array(*(F.col(n)["spans"] for n in names))))
     n_words, n_hit = F.col(names[0])["n_words"], _hit_words(F.col(f"{out}_spans"))
     found = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["items"] for n in names)))))
     return (docs.withColumn(f"{out}_spans", spans)

@@ -79,7 +79,8 @@ def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
                 if len(seen) > HELD:
                     yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
                     seen.clear()
-            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+            if seen:
+                yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
     return (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n_docs")))
@@ -97,7 +98,8 @@ def _contexts(sample: DataFrame) -> DataFrame:
                     if len(seen) > HELD:
                         yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
                         seen.clear()
-                yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
+                if seen:
+                    yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
 
     found = sample.select("label", "text").mapInPandas(pairs, "before string, word string, label int")
     return found.distinct().groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
