@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -36,33 +35,12 @@ def approx_quantiles_per_key(df: DataFrame, key: str, value: str, probabilities:
                                       for i, name in enumerate(probabilities)])
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, slots: int = 2000) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, with estimated counts ``est_rows``.
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows, with their counts ``est_rows``.
 
-    Every partition counts its keys (vectorised, in pandas) and keeps its
-    ``slots`` most frequent; the summaries are summed per key. An estimate is
-    low by at most N/(slots+1), so every key at or above ``min_share`` is
-    reported, and a reported key's true share is at least
-    ``min_share - 1/(slots+1)``.
+    Counts are summed on each task before the shuffle, so a hot key costs one row a task
+    and the counts can be exact.
     """
-    key_type = df.schema[key].dataType
-
-    def summarise(batches):
-        import pandas as pd
-
-        counts = None
-        for pdf in batches:
-            vc = pdf[key].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.sort_values(ascending=False).head(slots)
-        yield pd.DataFrame({key: top.index, "cnt": top.values.astype("int64")})
-
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("cnt", T.LongType())])
-    summary = df.select(key).mapInPandas(summarise, schema)
-    total = df.agg(F.count(F.lit(1))).scalar()
-    slack = total / (slots + 1)
-    merged = summary.groupBy(key).agg(F.sum("cnt").alias("est_rows"))
-    return merged.where(F.col("est_rows") + slack >= F.lit(min_share) * total).select(
-        key, F.col("est_rows").cast("bigint").alias("est_rows"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = df.agg(F.count(F.lit(1)).alias("total"))
+    return counts.join(F.broadcast(total), F.col("est_rows") >= min_share * F.col("total")).select(key, "est_rows")

@@ -13,8 +13,8 @@ from cardfuse import schemas
 from cardfuse.functions.labels import fraud_flag
 from cardfuse.functions.money import amount_usd
 from cardfuse.operators.keys import latest_per_key
-from cardfuse.plans.fusion import current_codes, file_labels, latest_file_labels, wide_multiplicity
-from cardfuse.sources.json_files import code_list
+from cardfuse.plans.fusion import current_codes, latest_file_labels, wide_multiplicity
+from cardfuse.sources.json_files import code_list, fraud_labels_scan
 
 MICROS_PER_SECOND = 1_000_000
 # A version is late when it arrived more than this many seconds after the event.
@@ -114,7 +114,7 @@ def duplicate_lookup_keys(label_files: DataFrame, fraud_labels: DataFrame, cards
                           users: DataFrame) -> DataFrame:
     """Lookup keys held by two or more rows per source, with the number of distinct rows among them."""
     sources = [
-        ("file_labels", file_labels(label_files, warn=False), "transaction_id"),
+        ("file_labels", fraud_labels_scan(label_files, warn=False), "transaction_id"),
         ("fraud_labels", fraud_labels, "transaction_id"),
         ("cards", cards, "id"),
         ("users", users, "id"),

@@ -41,7 +41,13 @@ def _blank(c: Column) -> Column:
 
 def _as_object(c: Column) -> Column:
     """The text parsed as one JSON object (NULL when it is anything else)."""
-    return F.when(_starts(c, "{"), F.from_json(c, _MAP))
+    return F.when(_starts(c, "{"), _only_value(c, _MAP))
+
+
+def _only_value(c: Column, kind: str) -> Column:
+    """The text parsed as one JSON value; NULL when more text follows, which an array around it makes an error."""
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(values) == 1, values[0])
 
 
 def _is_json(c: Column) -> Column:
@@ -70,16 +76,11 @@ def _all_present(arr: Column) -> Column:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread file rows over at least as many tasks as the cluster has cores.
+    """Spread file rows over the cluster before they are parsed, which costs far more than the shuffle.
 
-    One Parquet row group of raw documents is read by a single task; parsing
-    is the expensive part, so a scan with fewer splits than cores is
-    repartitioned (a shuffle of the raw bodies) before it is parsed.
+    One Parquet row group of raw documents is read by a single task otherwise.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "file_id")
-    return files
+    return files.repartition("file_id")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     is_lines = F.lower(F.col("path")).endswith(".jsonl")
     lines = F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln))
     line_objs = F.transform(lines, _as_object)
-    elems = F.when(_starts(body, "["), F.from_json(body, _ARRAY))
+    elems = F.when(_starts(body, "["), _only_value(body, _ARRAY))
     elem_objs = F.transform(elems, _as_object)
     recs = (F.when(is_lines, F.when(_all_present(line_objs), line_objs))
             .otherwise(F.when(_all_present(elem_objs), elem_objs)))
