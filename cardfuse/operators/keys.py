@@ -44,30 +44,16 @@ def key_align(dim: DataFrame, key: str, target_type: T.DataType | str) -> DataFr
     return dim.withColumn(key, F.coalesce(checked.cast(target_type), converted))
 
 
-def integer_keys(keys: Column) -> Column:
-    """True when every key of an array is an integer text."""
-    return F.forall(keys, lambda k: k.rlike(INTEGER_KEY_PATTERN))
-
-
-def lookup_key_typing(code_rows: DataFrame, fact_key_type: T.DataType, key: str = "mcc") -> DataFrame:
-    """Per file of key/value rows: whether its keys become BIGINT or stay STRING.
+def lookup_key_typing(file_keys: DataFrame, fact_key_type: T.DataType) -> DataFrame:
+    """Per file of ``file_id, keys``: whether its keys become BIGINT or stay STRING.
 
     With an integer fact key the keys of a file become BIGINT when all of them
     are integer texts; otherwise, or with a text fact key, they stay STRING.
-    Returns ``file_id, key_type, codes`` (distinct keys).
+    Returns ``file_id, key_type, codes`` (number of keys); a file without keys has 0.
     """
-    numeric_fact = isinstance(fact_key_type, T.IntegralType)
-    all_int = F.min(F.col(key).rlike(INTEGER_KEY_PATTERN).cast("int")) == 1
-    key_type = F.when(F.lit(numeric_fact) & all_int, F.lit("BIGINT")).otherwise(F.lit("STRING"))
-    return (code_rows.groupBy("file_id")
-            .agg(key_type.alias("key_type"), F.countDistinct(key).alias("codes")))
-
-
-def typed_keys(code_rows: DataFrame, typing: DataFrame, key: str = "mcc") -> DataFrame:
-    """Key/value rows with ``<key>_bigint`` set where the file's keys are BIGINT."""
-    return (code_rows.join(F.broadcast(typing.select("file_id", "key_type")), "file_id")
-            .withColumn(f"{key}_bigint",
-                        F.when(F.col("key_type") == "BIGINT", F.trim(F.col(key)).cast("bigint"))))
+    integers = F.lit(isinstance(fact_key_type, T.IntegralType)) & F.forall("keys", lambda k: k.rlike(INTEGER_KEY_PATTERN))
+    return file_keys.select("file_id", F.when(integers, "BIGINT").otherwise("STRING").alias("key_type"),
+                            F.size("keys").cast("bigint").alias("codes"))
 
 
 def drop_keyless(dim: DataFrame, key: str) -> DataFrame:
@@ -78,9 +64,8 @@ def drop_keyless(dim: DataFrame, key: str) -> DataFrame:
 def latest_per_key(dim: DataFrame, key: str | Sequence[str], order: str | Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (compared left to right).
 
-    Implemented as a grouped ``max_by`` over a struct of the row, which Spark
-    aggregates partially before the shuffle, so a hot key costs one partial
-    row per task rather than all its rows in one task.
+    For keys that few rows share: the rows are shuffled by key first and sorted once. An
+    aggregation before the shuffle would sort them twice and drop next to nothing.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
@@ -89,5 +74,5 @@ def latest_per_key(dim: DataFrame, key: str | Sequence[str], order: str | Sequen
     if not payload:
         return dim.select(*keys).distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in payload])
-    picked = dim.groupBy(*keys).agg(F.max_by(row, order_col).alias("_row"))
+    picked = dim.repartition(*keys).groupBy(*keys).agg(F.max_by(row, order_col).alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*dim.columns)

@@ -42,8 +42,9 @@ class Lookup:
     """A lookup table joined left on ``on = right_key``.
 
     ``on`` is a fact column name, or ``(lookup_name, column)`` for a column of
-    an earlier lookup. ``optional`` lookups are skipped, adding no columns,
-    when their table is empty or lacks ``right_key``.
+    an earlier lookup. Lookups on a column that the fact lacks are skipped,
+    adding no columns; ``optional`` ones also when their table is empty or
+    lacks ``right_key``.
     """
 
     name: str
@@ -101,13 +102,14 @@ def nonempty(tables: Sequence[DataFrame]) -> list[bool]:
     return [i in found for i in range(len(tables))]
 
 
-def active_lookups(lookups: Sequence[Lookup], skip_empty: bool = True) -> list[Lookup]:
-    """The lookups that take part: optional ones with no rows or no key are left out.
+def active_lookups(lookups: Sequence[Lookup], fact_columns: Sequence[str], skip_empty: bool = True) -> list[Lookup]:
+    """The lookups that take part: those the fact has no key for, and optional ones with no rows or no key, are left out.
 
     A lookup hanging off a skipped lookup is skipped too. The emptiness of
     all optional lookups is tested together in one small job on the lookup
     sides only; a lookup whose ``nonempty`` is already known is not probed.
     """
+    lookups = [lk for lk in lookups if isinstance(lk.on, tuple) or lk.on in fact_columns]
     probe = [lk for lk in lookups if lk.optional and skip_empty and lk.nonempty is None
              and lk.right_key in lk.table.columns]
     has_rows = dict(zip((id(lk) for lk in probe), nonempty([lk.table for lk in probe])))
@@ -208,7 +210,7 @@ def enrich(fact: DataFrame, lookups: Sequence[Lookup], policy: str = "suffix",
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy}")
-    active = active_lookups(lookups, skip_empty)
+    active = active_lookups(lookups, fact.columns, skip_empty)
     joined = attach(fact, active)
     index = {lk.name: i for i, lk in enumerate(active)}
     if policy in ("suffix", "qualify"):

@@ -21,7 +21,8 @@ from cardfuse import schemas
 from cardfuse.functions.text import packed
 from cardfuse.operators import lookup as lk
 from cardfuse.operators.keys import key_align, latest_per_key, resolved_column
-from cardfuse.sources.json_files import code_list, fraud_labels_scan, label_summary, scan_label_entries
+from cardfuse.session import staged
+from cardfuse.sources.json_files import code_list, fraud_labels_scan, scan_label_entries
 
 # Sentinels of the packed profile for a missed label and a missed card or holder.
 MISSED_LABEL = "0"
@@ -33,6 +34,11 @@ def file_labels(label_files: DataFrame, warn: bool = True) -> DataFrame:
     return fraud_labels_scan(label_files, warn).select("transaction_id", "target")
 
 
+def parsed_labels(label_files: DataFrame, warn: bool = True) -> DataFrame:
+    """:func:`file_labels`, parsed once although the test for labels and the join both read them."""
+    return file_labels(label_files, warn) if warn else staged(file_labels(label_files, warn), "file-labels")
+
+
 def latest_file_labels(label_files: DataFrame, warn: bool = True) -> DataFrame:
     """One file label per transaction: the last by received_at, then file_id, then position."""
     entries = scan_label_entries(label_files, warn).where(F.col("transaction_id").isNotNull())
@@ -46,13 +52,10 @@ def current_codes(mcc_files: DataFrame, fact_key_type="int") -> DataFrame:
     return key_align(code_list(mcc_files, schemas.CURRENT_CODE_LIST), "mcc", fact_key_type)
 
 
-def wide_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame,
-                 mcc_files: DataFrame, warn: bool = True) -> list[lk.Lookup]:
-    """The four lookups of the wide profile; label files are summarised (and warned about) in one job."""
-    has_labels = label_summary(label_files, warn)
+def wide_lookups(labels: DataFrame, cards: DataFrame, users: DataFrame, mcc_files: DataFrame) -> list[lk.Lookup]:
+    """The four lookups of the wide profile; ``labels`` are :func:`file_labels`."""
     return [
-        lk.Lookup("labels", file_labels(label_files, warn=False), "transaction_id", "id", optional=True,
-                  nonempty=has_labels),
+        lk.Lookup("labels", labels, "transaction_id", "id", optional=True),
         lk.Lookup("cards", cards, "id", "card_id", optional=True),
         lk.Lookup("users", users, "id", ("cards", "user_id"), optional=True),
         lk.Lookup("mcc", code_list(mcc_files, schemas.CURRENT_CODE_LIST), "mcc", "mcc",
@@ -63,20 +66,21 @@ def wide_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame,
 def fuse_wide(card_txns: DataFrame, label_files: DataFrame, cards: DataFrame, users: DataFrame,
               mcc_files: DataFrame, warn: bool = True) -> DataFrame:
     """Wide enrichment; repeated lookup keys multiply rows, misses keep NULLs."""
-    return lk.enrich(card_txns, wide_lookups(label_files, cards, users, mcc_files, warn), "suffix")
+    return lk.enrich(card_txns, wide_lookups(parsed_labels(label_files, warn), cards, users, mcc_files), "suffix")
 
 
 def fuse_qualified(card_txns: DataFrame, label_files: DataFrame, cards: DataFrame, users: DataFrame,
                    mcc_files: DataFrame, warn: bool = True) -> DataFrame:
     """Wide enrichment keeping every lookup key; clashing lookup columns become ``<table>_<name>``."""
-    lookups = wide_lookups(label_files, cards, users, mcc_files, warn)
+    lookups = wide_lookups(parsed_labels(label_files, warn), cards, users, mcc_files)
     return lk.enrich(card_txns, [lk.Lookup(x.name, x.table, x.right_key, x.on, bounded=x.bounded)
                                  for x in lookups], "qualify")
 
 
 def overlay_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame, mcc_files: DataFrame,
-                    protect: tuple[str, ...] = ("id",), warn: bool = True) -> list[lk.Lookup]:
-    codes = current_codes(mcc_files)
+                    protect: tuple[str, ...] = ("id",), warn: bool = True, code_type="int") -> list[lk.Lookup]:
+    """The four lookups of the overlay profile, one row per key; ``code_type`` is the type of the fact's codes."""
+    codes = current_codes(mcc_files, code_type)
     return [
         lk.Lookup("labels", latest_file_labels(label_files, warn).select("transaction_id", "target"),
                   "transaction_id", "id"),
@@ -92,9 +96,11 @@ def fuse_overlay(card_txns: DataFrame, label_files: DataFrame, cards: DataFrame,
     """One row per transaction; matched lookup values overwrite same-named columns.
 
     With ``protect=()`` the card's and then the holder's id overwrite the
-    transaction id, as a naive dictionary merge does.
+    transaction id, as a naive dictionary merge does. A transaction feed may lack key columns: their
+    joins are skipped. Codes compare as text when the feed holds them as text.
     """
-    lookups = overlay_lookups(label_files, cards, users, mcc_files, protect, warn)
+    code_type = card_txns.schema["mcc"].dataType if "mcc" in card_txns.columns else "int"
+    lookups = overlay_lookups(label_files, cards, users, mcc_files, protect, warn, code_type)
     return lk.enrich(card_txns, lookups, "overlay")
 
 

@@ -7,17 +7,24 @@ action to the caller. They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfuse.operators import keys
 from cardfuse.operators.approx import approx_distinct_per_key, approx_quantiles_per_key, heavy_hitters
-from cardfuse.plans import activity, analytics, dimensions, fusion, links, models, quality
+from cardfuse.plans import activity, analytics, dimensions, fusion, history, links, models, quality
 from cardfuse.sources import json_files
-from cardfuse.session import scratch_path
+from cardfuse.session import scratch_path, staged
+from cardfuse.sinks.csv import csv_sink
 from cardfuse.sources.tables import Tables
 
 
+# Moment of the export that a change export builds on, unless the caller names another.
+PREVIOUS_EXPORT = datetime.datetime(2019, 10, 1)
+
+
 def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
@@ -122,8 +129,8 @@ def lookup_last_wins(spark: SparkSession, folder: str) -> DataFrame:
 def collision_rename(spark: SparkSession, folder: str) -> DataFrame:
     """Output columns of the suffix and qualify policies for the four-lookup enrichment."""
     t = _t(spark, folder)
-    lookups = fusion.lk.active_lookups(fusion.wide_lookups(t.label_files, t.cards, t.users, t.mcc_files, warn=False),
-                                       skip_empty=False)
+    labels = fusion.file_labels(t.label_files, warn=False)
+    lookups = fusion.wide_lookups(labels, t.cards, t.users, t.mcc_files)
     names = {"fact": "card_txns", "labels": "labels", "cards": "cards", "users": "users", "mcc": "codes"}
     rows = []
     for policy in ("suffix", "qualify"):
@@ -145,7 +152,7 @@ def json_records_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_alias(spark: SparkSession, folder: str) -> DataFrame:
-    return json_files.key_alias(json_files.json_records_scan(_t(spark, folder).label_files))
+    return json_files.key_alias(_t(spark, folder).label_files)
 
 
 def json_map_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +177,7 @@ def key_align(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_key_typing(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    rows = json_files.json_map_scan(t.mcc_files, warn=False)
-    return keys.lookup_key_typing(rows, t.card_txns.schema["mcc"].dataType)
+    return keys.lookup_key_typing(json_files.object_keys(t.mcc_files), t.card_txns.schema["mcc"].dataType)
 
 
 def mcc_code_list_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,6 +361,36 @@ def merchant_daily_volume_rolling(spark: SparkSession, folder: str) -> DataFrame
     return activity.merchant_daily_volume_rolling(_t(spark, folder).card_txns)
 
 
+# ---------------------------------------------------------------- the past
+
+def fuse_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return history.fuse_point_in_time(t.card_txns, t.fraud_labels, t.cards, t.users)
+
+
+def fuse_delta_export(spark: SparkSession, folder: str, since: datetime.datetime = PREVIOUS_EXPORT,
+                      output: str | None = None) -> DataFrame:
+    """Rows that are new or changed since an export, also written as a header CSV folder when there are any.
+
+    Without ``output`` the folder is a fresh one below the cluster's checkpoint folder.
+    """
+    t = _t(spark, folder)
+    delta = staged(history.fuse_delta_export(t.card_txns, t.fraud_labels, t.cards, t.users, since), "delta")
+    if not delta.isEmpty():
+        csv_sink(delta, output or scratch_path(spark, "delta-export"))
+    return delta
+
+
+def merchant_compromise_scan(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return history.merchant_compromise_scan(t.card_txns, t.fraud_labels)
+
+
+def fraud_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return history.fraud_history_features(t.card_txns, t.fraud_labels)
+
+
 # ---------------------------------------------------------------- graph and models
 
 def user_link_components(spark: SparkSession, folder: str) -> DataFrame:

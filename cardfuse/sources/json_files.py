@@ -10,6 +10,8 @@ spreads over files; no document is read by the Spark driver. Shapes:
   value is itself an object is unwrapped first (``{"target": {...}}``);
 * records keyed by ``id`` instead of ``transaction_id``.
 
+A ``.jsonl`` file with one object and neither of these fields is a map.
+
 A key repeated inside one object keeps its last value. That is resolved inside
 the row by sorting the entries by (key, position) and keeping the last entry of
 each run, which is O(n log n) per document and needs no shuffle.
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardfuse import schemas
+from cardfuse.session import staged
 
 log = logging.getLogger("cardfuse")
 
@@ -102,13 +105,13 @@ def parse_files(files: DataFrame) -> DataFrame:
             .otherwise(F.when(_all_present(elem_objs), elem_objs)))
     parsed = files.select(
         "*",
-        F.when(~is_lines, _as_object(body)).alias("obj"),
+        _as_object(body).alias("obj"),
         elems.alias("elems"),
         recs.alias("recs"),
     )
     # Validity needs a parse of its own only for bodies that are neither an object nor an array.
-    valid = (F.when(is_lines, F.forall(F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln)), _is_json))
-             .when(F.col("obj").isNotNull() | F.col("elems").isNotNull(), F.lit(True))
+    valid = (F.when(F.col("obj").isNotNull() | F.col("elems").isNotNull(), F.lit(True))
+             .when(is_lines, F.forall(F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln)), _is_json))
              .otherwise(_is_json(body)))
     return parsed.withColumn("valid", valid).drop("elems")
 
@@ -123,8 +126,9 @@ def _label_shape(parsed: DataFrame) -> DataFrame:
     obj = F.col("obj")
     only_value = F.map_values(obj)[0]
     inner = F.when((F.size(obj) == 1) & _starts(only_value, "{"), F.from_json(only_value, _MAP))
+    one_record = F.lower("path").endswith(".jsonl") & has("id")
     shape = (F.when(F.col("recs").isNotNull() & nonempty & has("transaction_id"), F.lit("records"))
-             .when(obj.isNotNull(), F.lit("map"))
+             .when(obj.isNotNull() & ~F.coalesce(one_record, F.lit(False)), F.lit("map"))
              .when(F.col("recs").isNotNull() & nonempty & has("id"), F.lit("records_id")))
     return parsed.select(
         "*",
@@ -167,13 +171,13 @@ def _label_entries() -> Column:
             .when(F.col("shape") == "map", map_entries))
 
 
-def _label_rows(classified: DataFrame) -> DataFrame:
-    """Label entries of classified files: ``file_id, received_at, pos, transaction_id, target``."""
+def _label_rows(parsed: DataFrame) -> DataFrame:
+    """Label entries of parsed files: ``file_id, received_at, pos, transaction_id, target``."""
     key = F.when(F.col("shape") == "records_id", F.col("e.i")).otherwise(F.col("e.t"))
     # Unusable files have NULL entries and explode to nothing; no filter on the parsed
     # columns, which the optimizer would push below the parse and so repeat it.
-    return (classified
-            .select("file_id", "received_at", "shape", F.explode(_label_entries()).alias("e"))
+    return (parsed
+            .select("file_id", "received_at", "shape", F.explode("entries").alias("e"))
             .select(
                 "file_id",
                 "received_at",
@@ -183,44 +187,27 @@ def _label_rows(classified: DataFrame) -> DataFrame:
             ))
 
 
-def _warn(rows, kind: str) -> None:
-    for row in rows:
-        log.warning("unusable %s %s (%s): %s", kind, row.file_id, row.path, row.reason)
-
-
 def warn_unusable(classified: DataFrame, kind: str = "label file") -> None:
     """Log one warning per unusable file.
 
-    Only the ids, paths and reasons of unusable files reach the Spark
-    driver (one small row per file), never the bodies. They are gathered by
-    an aggregate rather than a filter, so each body is parsed once.
+    Only ids, paths and reasons reach the Spark driver, one part of the table at a time.
     """
-    unusable = F.when(F.col("reason").isNotNull(), F.struct("file_id", "path", "reason"))
-    _warn(classified.agg(F.collect_list(unusable).alias("u")).collect()[0].u, kind)
+    for row in classified.where("reason IS NOT NULL").select("file_id", "path", "reason").toLocalIterator():
+        log.warning("unusable %s %s (%s): %s", kind, row.file_id, row.path, row.reason)
 
 
-def label_summary(label_files: DataFrame, warn: bool = True) -> bool:
-    """Whether the files yield any label row, computed with the per-file warnings in one job.
+def scan_label_entries(label_files: DataFrame, warn: bool = False) -> DataFrame:
+    """Label entries with their ordering columns ``file_id, received_at, pos``.
 
-    A usable file yields a row exactly when its record list or object is not
-    empty, so the repeated-key resolution is not needed for the answer.
+    With ``warn`` the files are parsed once, into a table below the checkpoint root, from which both
+    the warnings and the entries are read.
     """
-    classified = classify_label_files(label_files)
-    unusable = F.when(F.col("reason").isNotNull(), F.struct("file_id", "path", "reason"))
-    entries = (F.when(F.col("shape").isin("records", "records_id"), F.size("recs"))
-               .when(F.col("shape") == "map", F.size("label_map")).otherwise(F.lit(0)))
-    row = classified.agg(F.max(entries).alias("most"), F.collect_list(unusable).alias("unusable")).collect()[0]
+    parsed = classify_label_files(label_files).select(
+        "file_id", "path", "received_at", "shape", "reason", _label_entries().alias("entries"))
     if warn:
-        _warn(row.unusable, "label file")
-    return bool(row.most and row.most > 0)
-
-
-def scan_label_entries(label_files: DataFrame, warn: bool = False) -> DataFrame:
-    """Label entries with their ordering columns ``file_id, received_at, pos``."""
-    classified = classify_label_files(label_files)
-    if warn:
-        warn_unusable(classified)
-    return _label_rows(classified)
+        parsed = staged(parsed, "label-files")
+        warn_unusable(parsed)
+    return _label_rows(parsed)
 
 
 def fraud_labels_scan(label_files: DataFrame, warn: bool = True) -> DataFrame:
@@ -268,20 +255,16 @@ def json_records_scan(label_files: DataFrame) -> DataFrame:
             ))
 
 
-def key_alias(records: DataFrame, key: str = "transaction_id", alias: str = "id") -> DataFrame:
-    """Per file, use ``alias`` as the key when no record of the file has ``key``.
+def key_alias(label_files: DataFrame, key: str = "transaction_id", alias: str = "id") -> DataFrame:
+    """One row per JSON record with ``alias`` as its key when no record of the file has a field ``key``.
 
-    Decided per file with a window over ``file_id``; the window only carries a
-    flag, and files are bounded documents.
+    A field that is present but null counts as present. Returns ``file_id, pos, <key>, target``.
     """
-    from pyspark.sql import Window
-
-    has_key = F.max(F.col(key).isNotNull().cast("int")).over(Window.partitionBy("file_id"))
-    return records.select(
-        "file_id", "pos",
-        F.when(has_key == 1, F.col(key)).otherwise(F.col(alias)).alias(key),
-        "target",
-    )
+    parsed = parse_files(label_files).withColumn("keyed", _some_record_has(key))
+    record = F.col("r")
+    return (parsed.select("file_id", "keyed", F.posexplode("recs").alias("pos", "r"))
+            .select("file_id", F.col("pos").cast("int").alias("pos"),
+                    F.when(F.col("keyed"), record[key]).otherwise(record[alias]).alias(key), record["target"].alias("target")))
 
 
 def classify_object_files(files: DataFrame) -> DataFrame:
@@ -293,6 +276,12 @@ def classify_object_files(files: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def object_keys(files: DataFrame) -> DataFrame:
+    """``file_id, keys``: the distinct keys, as written, of each file that is one JSON object."""
+    found = F.when(F.col("obj").isNotNull(), F.array(F.array_distinct(F.map_keys("obj"))))
+    return classify_object_files(files).select("file_id", F.explode(found).alias("keys"))
+
+
 def json_map_scan(files: DataFrame, key_name: str = "mcc", value_name: str = "mcc_description",
                   warn: bool = True) -> DataFrame:
     """One row per distinct key of each one-object file: ``file_id, <key>, <value>``.
@@ -301,11 +290,13 @@ def json_map_scan(files: DataFrame, key_name: str = "mcc", value_name: str = "mc
     its last value; string values give their content, others their JSON text.
     Files that are not one JSON object give no rows and a warning.
     """
-    classified = classify_object_files(files)
+    entries = F.when(F.col("obj").isNotNull(), _last_per_key(F.col("obj")))
+    parsed = classify_object_files(files).select("file_id", "path", "reason", entries.alias("entries"))
     if warn:
-        warn_unusable(classified, "object file")
-    return (classified
-            .select("file_id", F.explode(F.when(F.col("obj").isNotNull(), _last_per_key(F.col("obj")))).alias("e"))
+        parsed = staged(parsed, "object-files")
+        warn_unusable(parsed, "object file")
+    return (parsed
+            .select("file_id", F.explode("entries").alias("e"))
             .select("file_id", F.col("e.k").alias(key_name), F.col("e.v").alias(value_name)))
 
 

@@ -6,7 +6,10 @@ import datetime
 import logging
 
 import pytest
+from pyspark.sql import types as T
 
+from cardfuse.operators.keys import lookup_key_typing
+from cardfuse.plans.fusion import latest_file_labels
 from cardfuse.sources import json_files
 from cardfuse.sources.tables import read_table
 from tests import brute
@@ -81,7 +84,7 @@ def test_jsonl_with_a_bad_line_is_malformed(spark):
 def test_key_alias_per_file(spark):
     df = files(spark, ['[{"id":5,"target":"No"},{"target":"Yes"}]',
                        '[{"transaction_id":7,"id":8,"target":"No"},{"id":9,"target":"No"}]'])
-    out = sorted((r.file_id, r.pos, r.transaction_id) for r in json_files.key_alias(json_files.json_records_scan(df)).collect())
+    out = sorted((r.file_id, r.pos, r.transaction_id) for r in json_files.key_alias(df).collect())
     assert out == [(0, 0, "5"), (0, 1, None), (1, 0, "7"), (1, 1, None)]
 
 
@@ -122,16 +125,26 @@ def test_quarantine_tables_are_written(spark, sf001):
 
 
 def test_key_typing_per_file(spark):
-    from pyspark.sql import types as T
-
-    from cardfuse.operators.keys import lookup_key_typing, typed_keys
-
-    df = files(spark, ['{"1": "a", " 2 ": "b"}', '{"1": "a", "x": "b"}'])
-    rows = json_files.json_map_scan(df, warn=False)
-    typing = {r.file_id: (r.key_type, r.codes) for r in lookup_key_typing(rows, T.IntegerType()).collect()}
-    assert typing == {0: ("BIGINT", 2), 1: ("STRING", 2)}
-    text_fact = {r.file_id: r.key_type for r in lookup_key_typing(rows, T.StringType()).collect()}
-    assert text_fact == {0: "STRING", 1: "STRING"}
-    typed = sorted((r.file_id, r.mcc, r.mcc_bigint)
-                   for r in typed_keys(rows, lookup_key_typing(rows, T.IntegerType())).collect())
-    assert typed == [(0, " 2 ", 2), (0, "1", 1), (1, "1", None), (1, "x", None)]
+    df = json_files.object_keys(files(spark, ['{"1": "a", " 2 ": "b", "1": "c"}', '{"1": "a", "x": "b"}', "{}", "[1]"]))
+    typing = {r.file_id: (r.key_type, r.codes) for r in lookup_key_typing(df, T.IntegerType()).collect()}
+    assert typing == {0: ("BIGINT", 2), 1: ("STRING", 2), 2: ("BIGINT", 0)}
+    text_fact = {r.file_id: r.key_type for r in lookup_key_typing(df, T.StringType()).collect()}
+    assert text_fact == {0: "STRING", 1: "STRING", 2: "STRING"}
+
+
+def test_one_object_in_a_lines_file_is_a_map(spark):
+    df = files(spark, ['{"1":"No","2":"Yes"}\n', '{"id":3,"target":"No"}', '{"4":"No"}\n{"5":"No"}'], suffix=".jsonl")
+    assert labels(json_files.fraud_labels_scan(df)) == [(1, "No"), (2, "Yes"), (3, "No")]
+    report, _ = json_files.label_file_validation(df)
+    assert [r.shape for r in report.orderBy("file_id").collect()] == ["map", "records_id", None]
+
+
+def test_a_null_key_field_is_still_a_field(spark):
+    df = files(spark, ['[{"transaction_id":null,"id":5,"target":"No"}]'])
+    assert [r.transaction_id for r in json_files.key_alias(df).collect()] == [None]
+    assert labels(json_files.fraud_labels_scan(df)) == [(None, "No")]
+
+
+def test_the_later_of_two_files_labels_a_transaction(spark):
+    df = files(spark, ['{"1":"No"}', '[{"transaction_id":"1","target":"Yes"}]'])
+    assert [(r.transaction_id, r.target, r.file_id) for r in latest_file_labels(df).collect()] == [(1, "Yes", 1)]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cardfuse import reports
-from cardfuse.plans import activity_sql, analytics_sql, quality_sql
+from cardfuse.plans import activity_sql, analytics_sql, history_sql, quality_sql
 from tests.conftest import duck
 from tests.rows import assert_same_rows
 
@@ -48,6 +48,10 @@ CASES = {
     "merchant_daily_volume_rolling": activity_sql.MERCHANT_DAILY_VOLUME_ROLLING_SQL,
     "amount_outliers_per_card": activity_sql.AMOUNT_OUTLIERS_PER_CARD_SQL,
     "refund_to_purchase_match": activity_sql.REFUND_TO_PURCHASE_MATCH_SQL,
+    "fuse_point_in_time": history_sql.FUSE_POINT_IN_TIME_SQL,
+    "fuse_delta_export": history_sql.FUSE_DELTA_EXPORT_SQL,
+    "merchant_compromise_scan": history_sql.MERCHANT_COMPROMISE_SCAN_SQL,
+    "fraud_history_features": history_sql.FRAUD_HISTORY_FEATURES_SQL,
 }
 
 
