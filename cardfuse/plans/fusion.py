@@ -92,15 +92,20 @@ def overlay_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame,
 
 
 def fuse_overlay(card_txns: DataFrame, label_files: DataFrame, cards: DataFrame, users: DataFrame,
-                 mcc_files: DataFrame, protect: tuple[str, ...] = ("id",), warn: bool = True) -> DataFrame:
+                 mcc_files: DataFrame, protect: tuple[str, ...] = ("id",), warn: bool = True,
+                 skip_empty: bool = False) -> DataFrame:
     """One row per transaction; matched lookup values overwrite same-named columns.
 
     With ``protect=()`` the card's and then the holder's id overwrite the
     transaction id, as a naive dictionary merge does. A transaction feed may lack key columns: their
-    joins are skipped. Codes compare as text when the feed holds them as text.
+    joins are skipped, and with ``skip_empty`` those of empty tables too. Codes compare as text when
+    the feed holds them as text.
     """
     code_type = card_txns.schema["mcc"].dataType if "mcc" in card_txns.columns else "int"
     lookups = overlay_lookups(label_files, cards, users, mcc_files, protect, warn, code_type)
+    if skip_empty:
+        tables = {"labels": label_files, "cards": cards, "users": users, "mcc": mcc_files}
+        lookups = [x for x in lookups if not tables[x.name].isEmpty()]
     return lk.enrich(card_txns, lookups, "overlay")
 
 
