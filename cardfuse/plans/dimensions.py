@@ -1,127 +1,99 @@
 """Slowly changing dimensions and upserts keyed by id.
 
-:class:`VersionedTable` keeps a table as numbered Parquet snapshots in a
-shared folder plus a commit log of applied batch ids. Merging a batch writes
-the next snapshot, ``latest_per_key(current UNION batch)``, and only then
-records the batch as committed. A restart reads the last committed snapshot
-and skips batches already in the log; replaying a batch changes nothing,
-because the merge keeps the latest version per key and is idempotent. A
-crash between the snapshot and the commit leaves an uncommitted snapshot
-that the next merge overwrites.
+:class:`KeyedTable` holds one row per key in blocks. Merging a batch writes new
+versions of the blocks its keys fall in beside the old ones, then a list of the
+version in force for every block, and last a commit record that names the list.
+Readers follow the last record, so a merge that stops at any point before it
+changes nothing; a restart skips recorded batches and merges the others again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardfuse.operators.keys import latest_per_key
 
-_COMMITS = "_commits"
-_BLOCK = "__block"
+_BLOCK, _VERSION = "__block", "__version"
 
 
-class VersionedTable:
-    """A keyed table merged batch by batch, where a later ``order`` value replaces an earlier one."""
+def id_blocks(key: str, size: int) -> Column:
+    """Blocks of ``size`` consecutive ids, for ids that rise with arrival: a batch touches the newest blocks."""
+    return F.floor(F.col(key) / F.lit(size)).cast("bigint")
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str | Sequence[str],
-                 schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.order = order
-        self.schema = schema
-
-    def _commit_log(self) -> list[tuple[str, int]]:
-        try:
-            rows = self.spark.read.schema("batch_id string, version int").json(f"{self.root}/{_COMMITS}").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return []
-            raise
-        return [(r.batch_id, r.version) for r in rows]
 
-    def committed_batches(self) -> set[str]:
-        return {b for b, _ in self._commit_log()}
+def hash_blocks(key: str, blocks: int) -> Column:
+    """``blocks`` blocks of about equal size, for ids without an order in time."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("bigint")
 
-    def version(self) -> int:
-        return max((v for _, v in self._commit_log()), default=0)
 
-    def current(self) -> DataFrame:
-        """The last committed snapshot (empty before the first merge)."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{v:06d}")
+class KeyedTable:
+    """A table below ``root`` that is merged batch by batch, where a later ``order`` value replaces an earlier one.
 
-    def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge ``batch`` unless it was committed before; returns whether a new snapshot was written."""
-        log = self._commit_log()
-        if batch_id in {b for b, _ in log}:
-            return False
-        v = max((v for _, v in log), default=0)
-        columns = [f.name for f in self.schema.fields]
-        current = self.current()
-        merged = latest_per_key(current.unionByName(batch.select(*columns)), self.key, self.order)
-        target = v + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{target:06d}")
-        (self.spark.createDataFrame([(batch_id, target)], "batch_id string, version int")
-         .coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}"))
-        return True
-
-
-class BlockedTable(VersionedTable):
-    """A keyed table stored in blocks of consecutive integer keys, merged block by block.
-
-    A batch rewrites only the blocks its keys fall in (dynamic partition
-    overwrite), so the cost of a merge follows the batch, not the table. This
-    suits keys that rise with arrival time, such as transaction ids: a batch
-    of new arrivals touches the few newest blocks plus those of its late
-    corrections. Merges are idempotent, so a batch interrupted half way is
-    simply merged again on restart; the commit log records finished batches.
+    ``block`` gives the block of a row from its key. A merge costs as much as the blocks it touches; a
+    block should hold some hundred megabytes.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, order: str | Sequence[str],
-                 schema: T.StructType, block_size: int):
-        super().__init__(spark, root, key, order, schema)
-        self.block_size = block_size
+                 schema: T.StructType, block: Column):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.key, self.order, self.schema, self.block = key, order, schema, block
 
-    def _block(self):
-        return F.floor(F.col(self.key) / F.lit(self.block_size)).cast("bigint").alias(_BLOCK)
+    def _commits(self) -> list[tuple[str, int, str]]:
+        """Batch id, number and version name of every merge, oldest first."""
+        try:
+            rows = self.spark.read.schema("batch_id string, number int, version string").json(f"{self.root}/commits").collect()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return sorted(map(tuple, rows), key=lambda r: r[1])
+
+    def _commit(self, batch_id: str, number: int, version: str) -> None:
+        record = self.spark.createDataFrame([(batch_id, number, version)], "batch_id string, number int, version string")
+        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
+    def committed_batches(self) -> set[str]:
+        return {batch for batch, _, _ in self._commits()}
 
-    def _data(self) -> str:
-        return f"{self.root}/data"
+    def _in_force(self, version: str) -> DataFrame:
+        return self.spark.read.schema(f"{_BLOCK} bigint, {_VERSION} string").parquet(f"{self.root}/blocks/{version}")
 
-    def _stored(self) -> DataFrame | None:
-        if not self.committed_batches():
-            return None
-        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(_BLOCK, T.LongType())])) \
-            .parquet(self._data())
+    def _rows(self, blocks: DataFrame) -> DataFrame:
+        """Rows of the given block versions; the join prunes the folders of all others."""
+        stored = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.StringType()), T.StructField(_BLOCK, T.LongType())])
+        return self.spark.read.schema(stored).parquet(f"{self.root}/data").join(blocks, [_VERSION, _BLOCK], "left_semi")
 
     def current(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
+        """The table after the last finished merge (empty before the first)."""
+        commits = self._commits()
+        if not commits:
             return self.spark.createDataFrame([], self.schema)
-        return stored.drop(_BLOCK)
+        return self._rows(self._in_force(commits[-1][2])).select(self.schema.names)
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        if batch_id in self.committed_batches():
+        """Merge ``batch`` unless it was merged before; returns whether it was."""
+        commits = self._commits()
+        if batch_id in {b for b, _, _ in commits}:
             return False
-        columns = [f.name for f in self.schema.fields]
-        incoming = batch.select(*columns).withColumn(_BLOCK, self._block())
-        # Only the ids of the touched blocks reach the Spark driver.
-        touched = [r[0] for r in incoming.select(_BLOCK).distinct().collect()]
-        stored = self._stored()
-        if stored is not None and touched:
-            incoming = incoming.unionByName(stored.where(F.col(_BLOCK).isin(touched)))
+        number = len(commits) + 1
+        version = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        incoming = batch.select(self.schema.names).withColumn(_BLOCK, self.block)
+        touched = incoming.select(_BLOCK).distinct()
+        blocks = touched.withColumn(_VERSION, F.lit(version))
+        if commits:
+            before = self._in_force(commits[-1][2])
+            incoming = incoming.unionByName(self._rows(before.join(touched, _BLOCK, "left_semi")).select(*self.schema.names, _BLOCK))
+            blocks = blocks.unionByName(before.join(touched, _BLOCK, "left_anti"))
         merged = latest_per_key(incoming, self.key, self.order)
-        (merged.repartition(_BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_BLOCK).parquet(self._data()))
-        (self.spark.createDataFrame([(batch_id, len(touched))], "batch_id string, version int")
-         .coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}"))
+        merged.repartition(_BLOCK).write.partitionBy(_BLOCK).parquet(f"{self.root}/data/{_VERSION}={version}")
+        blocks.write.parquet(f"{self.root}/blocks/{version}")
+        self._commit(batch_id, number, version)
         return True
 
 
