@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from cardfuse import reports
 from cardfuse.operators.keys import latest_per_key
 from cardfuse.plans import fusion
 from cardfuse.sources.tables import Tables
@@ -33,3 +36,14 @@ def test_output_names_are_unique(spark, sf0001):
                fusion.fuse_overlay(t.card_txns, t.label_files, t.cards, t.users, t.mcc_files, warn=False),
                fusion.fuse_packed(t.card_txns, t.fraud_labels, t.cards, t.users)):
         assert len({c.lower() for c in df.columns}) == len(df.columns)
+
+
+def test_latest_version_takes_one_shuffle_and_one_sort(spark, sf001):
+    plan = reports.txn_dedup_latest(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_listing_output_columns_reads_no_label_files(spark, sf001):
+    plan = reports.collision_rename(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "label_files" not in plan and "FileScan" not in plan
