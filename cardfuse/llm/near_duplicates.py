@@ -2,12 +2,14 @@
 
 Documents whose words are equal form one *text*. MinHash signatures are cut
 into bands; texts that agree on a whole band meet in a bucket. Each bucket
-names one pivot, its most copied text, and every other text of the bucket is
-compared with that pivot on the full n-gram sets, so a bucket of any size
-costs one comparison a text. Texts that do not match their pivot are then
-compared with the pivot's other texts, in blocks, unless the two are already
-linked or the triangle inequality of the Jaccard distance rules the pair out.
-Connected components of the verified links are the classes.
+names one pivot, its most copied text, and buckets with the same pivot form one
+group, so that texts which agree on many bands meet once. Groups are dealt into
+blocks of a bounded size, and every two blocks of a group are compared in a
+task of their own, on the full n-gram sets.
+
+A task reports how many links each text has and one text that it is connected
+with, never the pairs, so the output grows with the texts. Connected components
+are the classes.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.995
 HASHES = 128
-# Texts of one pivot that are compared with each other in one task.
-BLOCK = 400
+# Texts of one pivot, and their characters, that a block holds, about. A task compares two blocks.
+BLOCK, BLOCK_CHARS = 400, 4_000_000
+# Different n-grams that are compared at a time.
+COLUMNS = 4_096
 # Word hashes that a Python worker remembers.
 REMEMBERED = 300_000
 
@@ -79,18 +83,23 @@ def word_hashes(tokens: list[str]) -> np.ndarray:
     return np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, len(tokens))
 
 
-def band_hashes(tokens: list[str], n: int, bands: int, rows: int) -> np.ndarray:
-    """One hash per band of the MinHash signature of the word n-grams."""
-    if not tokens:
-        return np.empty(0, np.int64)
+def gram_hashes(tokens: list[str], n: int) -> np.ndarray:
+    """64-bit hashes of the word n-grams; tokens must not be empty."""
     h = word_hashes(tokens)
     size = min(n, len(h))
     grams = np.zeros(len(h) - size + 1, np.uint64)
     for i in range(size):
         grams = (grams ^ h[i:i + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(29)
+    return grams
+
+
+def band_hashes(tokens: list[str], n: int, bands: int, rows: int) -> np.ndarray:
+    """One hash per band of the MinHash signature of the word n-grams."""
+    if not tokens:
+        return np.empty(0, np.int64)
     # Multiplying by an odd number reorders the 32-bit hashes; rows of a block are reduced together.
-    short = (grams >> np.uint64(32)).astype(np.uint32)[:, None]
+    short = (gram_hashes(tokens, n) >> np.uint64(32)).astype(np.uint32)[:, None]
     factors = np.random.default_rng(7).integers(0, 2 ** 31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
     least = np.min([(short[i:i + 512] * factors).min(axis=0) for i in range(0, len(short), 512)], axis=0)
     least = least.astype(np.uint64).reshape(bands, rows)
@@ -113,72 +122,65 @@ def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInPandas(sign, f"id {kind}, text_key binary, bands array<bigint>")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """``pivot, id, similarity`` of every pair, on the full n-gram sets."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pivot, own = None, set()
-        for batch in batches:
-            found = []
-            for p, pivot_text, text in zip(batch["pivot"], batch["pivot_text"], batch["text"]):
-                if p != pivot:
-                    pivot, own = p, ngrams(words(pivot_text), n)
-                found.append(jaccard(own, ngrams(words(text), n)))
-            yield batch[["pivot", "id"]].assign(similarity=found)
-
-    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-    kind = texts.schema["id"].dataType.simpleString()
-    return both.mapInPandas(compare, f"pivot {kind}, id {kind}, similarity double")
-
-
-def _cross_links(compared: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Links of the texts that do not match their pivot with others of the same pivot.
-
-    Texts that match the pivot are linked already, so one link to any of them is enough.
-    A pivot's texts are dealt into blocks, and every two blocks meet in one group.
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Values of a single set are shared with no other.
+    owner, column = owner[owners[column] > 1], (np.cumsum(owners > 1) - 1)[column[owners[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, int((owners > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[part], column[part] - first] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def roots(linked: np.ndarray) -> np.ndarray:
+    """The first row of the connected component of every row of a symmetric matrix."""
+    root = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        reached = np.array([i] if root[i] < 0 else [], int)
+        while len(reached):
+            root[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+    return root
+
+
+def _links(members: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """``id, near, n_links``: texts with links, one text that each is connected with, and its number of links.
+
+    ``members`` has ``pivot, id``. Two texts may have several pivots in common; their link counts with
+    the smallest of them. A text has a row for each comparison of blocks that finds links of it.
     """
-    missed = F.col("similarity") < threshold
-    cells = (compared.groupBy("pivot")
-             .agg(F.count(F.lit(1)).alias("size"), F.min(F.when(missed, 1 - F.col("similarity"))).alias("nearest_miss"))
-             .where((F.col("size") > 1) & F.col("nearest_miss").isNotNull())
-             .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")))
-    dealt = (compared.join(cells, "pivot")
-             # Distances to the pivot that differ by more than 1 - threshold rule a pair out.
-             .where(1 - F.col("similarity") >= F.col("nearest_miss") - (1 - threshold))
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    blocks = (members.join(texts.select("id", "chars"), "id").groupBy("pivot")
+              .agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks")))
+    pivots = members.groupBy("id").agg(F.collect_list("pivot").alias("pivots"))
+    earlier = F.transform(F.filter("pivots", lambda p: p < F.col("pivot")), lambda p: F.xxhash64(p))
+    dealt = (members.join(blocks, "pivot").join(pivots, "id").join(texts, "id")
+             .select("pivot", "id", "text", earlier.alias("earlier"), "blocks",
+                     F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("pivot", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
-                     "block", "id", "similarity"))
-
-    def links(group: pd.DataFrame) -> pd.DataFrame:
-        rows = group.sort_values(["similarity", "id"], ascending=[False, True]).reset_index(drop=True)
-        near, blocks, ids = rows["similarity"].tolist(), rows["block"].tolist(), rows["id"].tolist()
-        sets = [ngrams(words(t), n) for t in rows["text"]]
-        root = list(range(len(ids)))
-        root = [0 if s >= threshold else i for i, s in enumerate(near)]
-
-        def find(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        apart = group["a"].iloc[0] != group["b"].iloc[0]
-        found = []
-        for i in range(len(ids)):
-            if near[i] >= threshold:
-                continue
-            for j in range(i):
-                if (apart and blocks[i] == blocks[j]) or near[j] - near[i] > 1 - threshold or find(i) == find(j):
-                    continue
-                small, large = sorted((len(sets[i]), len(sets[j])))
-                if small >= threshold * large and jaccard(sets[i], sets[j]) >= threshold:
-                    root[find(i)] = find(j)
-                    found.append((ids[j], ids[i]))
-        return pd.DataFrame(found, columns=["src", "dst"])
+                     "block", "id", "text", "earlier"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.unique(gram_hashes(words(t), n)) for t in group["text"]]
+        sizes, shared = np.array([len(s) for s in sets]), overlaps(sets)
+        linked = (shared / (sizes[:, None] + sizes - shared) >= threshold) & (overlaps(group["earlier"].tolist()) == 0)
+        np.fill_diagonal(linked, False)
+        if group["a"].iloc[0] != group["b"].iloc[0]:
+            block = group["block"].to_numpy()
+            linked &= block[:, None] != block
+        near = group["id"].to_numpy()[roots(linked)]
+        found = pd.DataFrame({"id": group["id"].to_numpy(), "near": near, "n_links": linked.sum(axis=1)})
+        return found[found["n_links"] > 0]
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (dealt.join(texts, "id").groupBy("pivot", "a", "b")
-            .applyInPandas(links, f"src {kind}, dst {kind}"))
+    return dealt.groupBy("pivot", "a", "b").applyInPandas(compare, f"id {kind}, near {kind}, n_links bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM,
@@ -186,9 +188,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``id_col, class_id, n_links, n_copies`` for every row of ``docs``.
 
     ``class_id`` is the smallest id among the documents reachable through links of
-    ``threshold`` or more. ``n_links`` counts the verified links kept for the document's
-    text; a text that matches its pivot keeps that link and is not compared with all
-    others of a large group. ``n_copies`` counts the documents with the same words.
+    ``threshold`` or more. ``n_links`` counts the other texts that are linked with the
+    document's own, ``n_copies`` the documents with the same words.
 
     A document without words (NULL, empty or punctuation only) is a class of its own.
     Rows that share an id are one document and get the same class for the same text; a NULL
@@ -209,17 +210,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .agg(F.max(F.struct("n_copies", F.xxhash64("id").alias("tie"), "id")).alias("top"),
                     F.count(F.lit(1)).alias("size"))
                .where("size > 1").select("bucket", F.col("top.id").alias("pivot")))
-    pairs = staged(banded.join(buckets, "bucket").where("id != pivot").select("pivot", "id").distinct(), "pairs")
-    wanted = pairs.select("id").unionByName(pairs.select(F.col("pivot").alias("id"))).distinct()
+    members = staged(banded.join(buckets, "bucket").select("pivot", "id").distinct(), "members")
+    wanted = members.select("id").distinct()
     # The ids grow with the corpus, so they are never sent to every executor.
-    texts = staged(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
-
-    compared = staged(_compared(pairs, texts, ngram), "similarities")
-    links = staged(compared.where(F.col("similarity") >= threshold).select(F.col("pivot").alias("src"), F.col("id").alias("dst"))
-                   .unionByName(_cross_links(compared, texts, ngram, threshold)).distinct(), "near-links")
-    classes = connected_components(links)
-    degree = (links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node")
-              .agg(F.count(F.lit(1)).alias("n_links")))
+    texts = staged(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+                   .withColumn("chars", F.length("text")), "compared-texts")
+    links = staged(_links(members, texts, ngram, threshold), "near-links")
+    classes = connected_components(links, "id", "near")
+    degree = links.groupBy(F.col("id").alias("node")).agg(F.sum("n_links").alias("n_links"))
     known = (distinct.select("text_key", F.col("id").alias("node"), "n_copies")
              .join(classes, "node", "left").join(degree, "node", "left")
              .select("text_key", "n_copies", F.coalesce("component", "node").alias("class_id"),
