@@ -8,8 +8,8 @@ ratio near one unless the labelled texts give evidence in many contexts.
 
 A document's score adds up, over its words, how far the toxic log-likelihood
 exceeds the ordinary one beyond a margin, and divides by a power of the length.
-The value that separates labelled documents held back from the counts best
-becomes a score of one half.
+Margin, power and the value that becomes a score of one half are those that best
+separate labelled documents held back from the counts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,10 +30,10 @@ from cardfuse.session import staged
 
 # Labelled documents of each class that the class models are counted on, at most.
 LABELLED_PER_CLASS = 8_000
-# Nats by which a word's toxic likelihood must exceed the ordinary one to count.
-MARGIN = 2.5
-# A document's length enters its score by this power.
-LENGTH_POWER = 0.75
+# Choices for the nats by which a word's toxic likelihood must exceed the ordinary one to count.
+MARGINS = (1.5, 2.0, 2.5, 3.0)
+# Choices for the power by which a document's length enters its score.
+LENGTH_POWERS = (0.5, 0.75, 1.0)
 # Different contexts that a word needs in the toxic texts to count as evidence.
 CONTEXTS = 3
 # Counted words or pairs that a Python worker holds before it passes them on.
@@ -48,14 +48,15 @@ def words(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Excess log-likelihood of each telling word, and the raw score that counts as one half."""
+    """Excess log-likelihood of each telling word, the raw score that counts as one half, and the power of the length."""
 
     excess: dict[str, float]
     half: float
+    power: float = 1.0
 
     def raw(self, text: str | None) -> float:
         tokens = words(text)
-        return sum(map(self.excess.get, tokens, [0.0] * len(tokens))) / (len(tokens) + 20) ** LENGTH_POWER
+        return sum(map(self.excess.get, tokens, [0.0] * len(tokens))) / (len(tokens) + 20) ** self.power
 
     def score(self, text: str | None) -> float:
         raw = self.raw(text)
@@ -123,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1) of the documents that may be learnt from.
     At most ``per_class`` of each class are used, chosen by a hash of the id; a quarter of them sets
-    the threshold. The shared counts cover every document. Without labels of both classes no word is
+    margin, power and threshold. The shared counts cover every document. Without labels of both classes no word is
     telling and every score is 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL")
@@ -141,34 +142,49 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     counts = staged(by_class.join(shared, "word"), "class-counts")
     (ordinary, _, left_0), (toxic, _, left_1) = _class_model(counts, 0), _class_model(counts, 1)
     base = F.col("n_docs") / everywhere
-    excess = F.log((toxic + left_1 * base) / (ordinary + left_0 * base)) - MARGIN
-    telling = counts.where(f"n_1 >= {CONTEXTS}").select("word", excess.alias("excess")).where("excess > 0").toPandas()
+    ratio = F.log((toxic + left_1 * base) / (ordinary + left_0 * base))
     # The words come from a bounded number of labelled texts.
-    model = ToxicityModel(dict(zip(telling["word"], telling["excess"])), 1.0)
-    held = sample.where("fold = 0").select("label", _scorer(docs, model, "raw")("text").alias("raw")).toPandas()
-    return ToxicityModel(model.excess, best_threshold(held["raw"].to_numpy(), held["label"].to_numpy()))
-
-
-def best_threshold(raw: np.ndarray, label: np.ndarray) -> float:
-    """The value halfway across the gap that gives the largest F1; 1 without a usable one."""
+    telling = (counts.where(f"n_1 >= {CONTEXTS}").select("word", ratio.alias("ratio"))
+               .where(F.col("ratio") > min(MARGINS)).toPandas())
+    models = [ToxicityModel({w: x - margin for w, x in zip(telling["word"], telling["ratio"]) if x > margin}, 1.0, power)
+              for margin in MARGINS for power in LENGTH_POWERS]
+    sent = docs.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def raw_scores(text: pd.Series) -> pd.Series:
+        return pd.Series([[m.raw(t) for m in sent.value] for t in text])
+
+    held = sample.where("fold = 0").select("label", raw_scores("text").alias("raw")).toPandas()
+    if held.empty:
+        return models[0]
+    raw, label = np.array(held["raw"].tolist()), held["label"].to_numpy()
+    found = [best_threshold(raw[:, i], label) for i in range(len(models))]
+    best = max(range(len(models)), key=lambda i: found[i][:2])
+    return replace(models[best], half=found[best][2])
+
+
+def best_threshold(raw: np.ndarray, label: np.ndarray) -> tuple[float, float, float]:
+    """The largest F1, the gap it is cut in as a share of the threshold, and the threshold halfway across; 1 without a usable one."""
     if not label.any():
-        return 1.0
+        return 0.0, 0.0, 1.0
     order = np.argsort(-raw, kind="stable")
     raw, hits = raw[order], np.cumsum(label[order])
     ends = np.append(raw[:-1] > raw[1:], True) & (raw > 0)
     if not ends.any():
-        return 1.0
+        return 0.0, 0.0, 1.0
     f1 = np.where(ends, 2 * hits / (np.arange(1, len(raw) + 1) + label.sum()), -1)
     at = int(f1.argmax())
-    return float((raw[at] + (raw[at + 1] if at + 1 < len(raw) else 0)) / 2)
+    below = raw[at + 1] if at + 1 < len(raw) else 0.0
+    half = (raw[at] + below) / 2
+    return float(f1[at]), float((raw[at] - below) / half), float(half)
 
 
-def _scorer(docs: DataFrame, model: ToxicityModel, method: str = "score"):
+def _scorer(docs: DataFrame, model: ToxicityModel):
     sent: Broadcast[ToxicityModel] = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.DoubleType())
     def score(text: pd.Series) -> pd.Series:
-        return pd.Series([getattr(sent.value, method)(t) for t in text], dtype="float64")
+        return pd.Series([sent.value.score(t) for t in text], dtype="float64")
     return score
 
 
