@@ -2,20 +2,25 @@
 
 A page is read into blocks of text. Elements that never hold main text, such as
 menus, footers, forms, adverts and comments, are left out by their tag, role or
-class. If the page marks its article, the article's blocks are the text.
-
-Pages that mark no article need their site's template: the elements around each
-block are hashed, Spark counts on how many different pages of a host each hash
-stands, and elements that recur are removed. Copies of a page count once, so a
-text that was published many times is not mistaken for a template.
+class. If the page marks its article, only the article's blocks can be its text.
+
+What else belongs to a site's template shows in its pages: the elements around
+each block are hashed, Spark counts on how many different pages of a host each
+hash stands, and elements that recur are removed. Copies of a page count once,
+and so does an article that several pages show, so a text that was published
+many times is not mistaken for a template. Headings, paragraphs and other lines
+of an article may recur in different articles ("Ingredients") and stay, unless
+they lie in a larger element that recurs or have a class of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,6 +40,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
                   "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th "
                   "thead tr ul".split())
+# Elements that hold a line of text; inside an article they may recur.
+LINES = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 # Elements that a new one of their kind closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 DROPPED = frozenset("aside button dialog footer form head menu nav select".split())
@@ -43,6 +50,26 @@ NAMES = frozenset("ad ads adv advert adverts advertisement advertising banner br
                   "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
                   "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 WORDS = re.compile(r"[A-Za-z][a-z]*")
+CLASS = re.compile(r"(?<![^\s\"'])class\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
+
+
+class Element(NamedTuple):
+    """An open element; ``article`` is the number of the outermost article around it, or 0."""
+
+    tag: str
+    number: int
+    dropped: bool
+    inside: bool
+    article: int
+
+
+class Block(NamedTuple):
+    """A text and the numbers of the elements around it, from the outermost to the innermost."""
+
+    text: str
+    around: list[int]
+    inside: bool
+    article: int
 
 
 def _is_dropped(tag: str, attrs: str, in_article: bool) -> bool:
@@ -59,24 +86,25 @@ def _is_dropped(tag: str, attrs: str, in_article: bool) -> bool:
     return any(w.lower() in NAMES for w in WORDS.findall(named))
 
 
-def blocks(html: str | None) -> tuple[bool, list[tuple[str, list[int]]]]:
-    """Whether the page marks an article, and its blocks: text, and the numbers of the elements around it."""
-    # An open element is: tag, number, whether it is dropped, whether it lies in an article.
-    stack: list[tuple[str, int, bool, bool]] = []
-    found: list[tuple[str, list[int], bool]] = []
+def blocks(html: str | None) -> tuple[list[Block], set[int]]:
+    """The blocks of a page, and the numbers of the elements that are plain lines of an article."""
+    stack: list[Element] = []
+    found: list[Block] = []
     parts: list[str] = []
+    lines: dict[int, tuple[str, str]] = {}
     number, past = 0, 0
 
     def end_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                found.append((text, [s[1] for s in stack if s[0] in BLOCK], bool(stack) and stack[-1][3]))
+                found.append(Block(text, [s.number for s in stack if s.tag in BLOCK],
+                                   bool(stack) and stack[-1].inside, stack[-1].article if stack else 0))
             parts.clear()
 
     html = html or ""
     for m in TOKEN.finditer(html):
-        if m.start() > past and not (stack and stack[-1][2]):
+        if m.start() > past and not (stack and stack[-1].dropped):
             parts.append(html[past:m.start()])
         past = m.end()
         tag = (m["tag"] or "").lower()
@@ -89,41 +117,69 @@ def blocks(html: str | None) -> tuple[bool, list[tuple[str, list[int]]]]:
         if m["end"]:
             # A stray end tag, or one that would leave its article, closes nothing.
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
                     del stack[i:]
                     break
-                if stack[i][0] in ("article", "main", "body") and tag not in ("article", "main", "body", "html"):
+                if stack[i].tag in ("article", "main", "body") and tag not in ("article", "main", "body", "html"):
                     break
         elif tag not in VOID and not m["attrs"].endswith("/"):
             closes = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCK else set())
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in closes:
+                if stack[i].tag in closes:
                     del stack[i:]
                     break
-                if stack[i][0] in BLOCK:
+                if stack[i].tag in BLOCK:
                     break
-            inside = tag in ("article", "main") or bool(stack) and stack[-1][3]
-            dropped = bool(stack) and stack[-1][2] or _is_dropped(tag, m["attrs"], bool(stack) and stack[-1][3])
+            inside = tag in ("article", "main") or bool(stack) and stack[-1].inside
+            dropped = bool(stack) and stack[-1].dropped or _is_dropped(tag, m["attrs"], bool(stack) and stack[-1].inside)
             number += 1
-            stack.append((tag, number, dropped, inside))
-    if not (stack and stack[-1][2]):
+            article = stack[-1].article if stack and stack[-1].article else number if tag == "article" else 0
+            if article and tag in LINES:
+                named = CLASS.search(m["attrs"]) if m["attrs"] else None
+                lines[number] = (tag, named[1] if named else "")
+            stack.append(Element(tag, number, dropped, inside, article))
+    if not (stack and stack[-1].dropped):
         parts.append(html[past:])
     end_block()
-    marked = any(inside for _, _, inside in found)
-    return marked, [(text, around) for text, around, inside in found if inside or not marked]
+    # A class that several lines share is the article's style and names none of them.
+    shared = Counter(lines.values())
+    return found, {n for n, line in lines.items() if not line[1] or shared[line] > 1}
 
 
-def _subtree_hashes(found: list[tuple[str, list[int]]]) -> list[list[int]]:
-    """For each block, hashes of the texts of the elements around it, and of the block itself."""
-    inner: dict[int, list[str]] = {}
-    for text, around in found:
-        for element in around:
-            inner.setdefault(element, []).append(text)
-    def digest(texts: list[str]) -> int:
-        return int.from_bytes(hashlib.blake2b("\n".join(texts).encode(), digest_size=8).digest(), "little", signed=True)
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
 
-    whole = {element: digest(texts) for element, texts in inner.items()}
-    return [sorted({whole[e] for e in around} | {digest([text])}) for text, around in found]
+def read_page(html: str | None) -> dict[str, object]:
+    """What a page tells of its site, and the texts that may be its own.
+
+    ``elements`` are hashes of the texts of all elements and blocks, each with the hash of the article or
+    page that it stands in (``places``). ``texts`` are the blocks of the article, or all if none is marked;
+    ``removed_by`` has the hashes that remove each of them when they recur.
+    """
+    found, plain = blocks(html)
+    marked = any(block.inside for block in found)
+    kept = [block for block in found if block.inside or not marked]
+    inner: dict[int, list[str]] = {}
+    for block in found:
+        for element in block.around:
+            inner.setdefault(element, []).append(block.text)
+    whole = {element: _digest(texts) for element, texts in inner.items()}
+    page = _digest([block.text for block in kept])
+    seen: set[tuple[int, int]] = set()
+    removed_by = []
+    for block in found:
+        own, article = _digest([block.text]), whole.get(block.article)
+        # An element that holds nothing but the article stands for the article.
+        seen.update((whole[e], article if block.article and (e >= block.article or whole[e] == article) else page) for e in block.around)
+        seen.add((own, article if block.article else page))
+        if block.inside or not marked:
+            hashes = {whole[e] for e in block.around if e not in plain}
+            if not (block.article and (block.around[-1] in plain or block.around[-1] == block.article)):
+                hashes.add(own)
+            removed_by.append(sorted(hashes - {article}))
+    return {"page": page, "texts": [block.text for block in kept], "removed_by": removed_by,
+            "elements": [e for e, _ in seen], "places": [p for _, p in seen]}
 
 
 def main_text(pages: DataFrame, recurring: int = RECURRING) -> DataFrame:
@@ -131,36 +187,29 @@ def main_text(pages: DataFrame, recurring: int = RECURRING) -> DataFrame:
 
     Blocks are in page order, one to a line, with single spaces; character references are decoded.
     A page without main text, or without HTML, has the empty text. An element is template when it
-    stands on ``recurring`` different pages of its host. Pages without a URL share one host.
+    stands on ``recurring`` different pages, or in as many articles, of its host. Pages without a URL share one host.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, loose, page = [], [], []
-            for html in batch["html"]:
-                marked, found = blocks(html)
-                whole = "\n".join(text for text, _ in found)
-                texts.append(whole if marked else "")
-                page.append(hashlib.md5(whole.encode()).digest())
-                loose.append(None if marked or not found else
-                             [{"text": text, "hashes": h} for (text, _), h in zip(found, _subtree_hashes(found))])
-            yield batch[["page_id", "url"]].assign(text=texts, page=page, loose=loose)
+            read_pages = pd.DataFrame([read_page(html) for html in batch["html"]], index=batch.index,
+                                      columns=["page", "texts", "removed_by", "elements", "places"])
+            yield pd.concat([batch[["page_id", "url"]], read_pages], axis=1)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     kept = pages.select("page_id", "url", "html")
     types = {f.name: f.dataType.simpleString() for f in kept.schema}
-    parsed = staged(kept.mapInPandas(read, f"page_id {types['page_id']}, url string, text string, page binary, "
-                                           "loose array<struct<text: string, hashes: array<bigint>>>")
+    parsed = staged(kept.mapInPandas(read, f"page_id {types['page_id']}, url string, page bigint, texts array<string>, "
+                                           "removed_by array<array<bigint>>, elements array<bigint>, places array<bigint>")
                     .withColumn("host", host), "pages")
-    unmarked = parsed.where("loose IS NOT NULL").select("host", "page", F.posexplode("loose").alias("at", "block")).select(
-        "host", "page", "at", "block.text", F.explode("block.hashes").alias("element"))
-    template = (unmarked.select("host", "element", "page").distinct().groupBy("host", "element")
-                .agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= recurring).select("host", "element", F.lit(1).alias("hit")))
-    # One result for each different page of a host; its copies share it.
-    cleaned = (unmarked.distinct().join(template, ["host", "element"], "left")
-               .groupBy("host", "page", "at").agg(F.first("text").alias("text"), F.count("hit").alias("hits")).where("hits = 0")
-               .groupBy("host", "page").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("left"))
-               .select("host", "page", F.array_join(F.col("left.text"), "\n").alias("cleaned")))
-    text = F.coalesce("cleaned", F.lit(""))
-    both = parsed.where("loose IS NULL").select("page_id", "url", "text").unionByName(
-        parsed.where("loose IS NOT NULL").drop("text").join(cleaned, ["host", "page"], "left").select("page_id", "url", text.alias("text")))
-    return both.withColumn("n_chars", F.length("text").cast("bigint"))
+    template = (parsed.select("host", F.explode(F.arrays_zip("elements", "places")).alias("at"))
+                .select("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).distinct()
+                .groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring).select("host", "element"))
+    removable = parsed.select("host", "page", F.explode(F.flatten("removed_by")).alias("element")).distinct()
+    # Copies of a page share one row.
+    recurs = staged(removable.join(template, ["host", "element"]).groupBy("host", "page")
+                    .agg(F.collect_list("element").alias("recurs")), "recurring-elements")
+    left = F.filter(F.arrays_zip("texts", "removed_by"),
+                    lambda block: ~F.coalesce(F.arrays_overlap(block["removed_by"], F.col("recurs")), F.lit(False)))
+    return (parsed.join(recurs, ["host", "page"], "left")
+            .select("page_id", "url", F.array_join(F.transform(left, lambda block: block["texts"]), "\n").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
