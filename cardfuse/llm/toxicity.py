@@ -1,28 +1,32 @@
 """Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary text.
 
-A class model counts the different words that a word follows in that class, so
-copied passages count once, and applies modified Kneser-Ney discounts. The mass
-it sets aside is spread by one distribution that both classes share: in how many
-documents of the whole corpus a word stands. A rare expression therefore gets a
-ratio near one unless the labelled texts give evidence in many contexts.
-
-A document's score adds up, over its words, how far the toxic log-likelihood
-exceeds the ordinary one beyond a margin, and divides by a power of the length.
-Margin, power and the value that becomes a score of one half are those that best
+A class model counts the different texts of that class that hold a word, so
+copies count once, and applies modified Kneser-Ney discounts. It backs off to
+one distribution that both classes share: in how many documents of the whole
+corpus a word stands. The rarer a word, the more its likelihood is the shared
+one, so a rare expression gets a ratio near one unless many texts speak for it.
+
+A toxic document is mostly ordinary text. Its likelihood is therefore that of a
+mixture, in which a small share of the words comes from the toxic model. Every
+word adds the log ratio of that mixture to the ordinary model, for or against,
+and the sum is divided by a power of the length. Strength of the backoff, share,
+power and the value that becomes a score of one half are those that best
 separate labelled documents held back from the counts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,13 +34,13 @@ from cardfuse.session import staged
 
 # Labelled documents of each class that the class models are counted on, at most.
 LABELLED_PER_CLASS = 8_000
-# Choices for the nats by which a word's toxic likelihood must exceed the ordinary one to count.
-MARGINS = (1.5, 2.0, 2.5, 3.0)
+# Choices for the expected number of texts with a word at which half of its likelihood is the shared one.
+BACKOFFS = (0.1, 0.3, 1.0, 3.0)
+# Choices for the share of a toxic document's words that the toxic model gives.
+SHARES = (0.002, 0.01, 0.05)
 # Choices for the power by which a document's length enters its score.
 LENGTH_POWERS = (0.5, 0.75, 1.0)
-# Different contexts that a word needs in the toxic texts to count as evidence.
-CONTEXTS = 3
-# Counted words or pairs that a Python worker holds before it passes them on.
+# Counted words that a Python worker holds before it passes them on.
 HELD = 300_000
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -48,19 +52,18 @@ def words(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Excess log-likelihood of each telling word, the raw score that counts as one half, and the power of the length."""
+    """Log ratio of each known word, the raw score that counts as one half, and the power of the length."""
 
     excess: dict[str, float]
     half: float
     power: float = 1.0
 
-    def raw(self, text: str | None) -> float:
-        tokens = words(text)
-        return sum(map(self.excess.get, tokens, [0.0] * len(tokens))) / (len(tokens) + 20) ** self.power
-
     def score(self, text: str | None) -> float:
-        raw = self.raw(text)
-        return raw / (raw + self.half)
+        tokens = words(text)
+        if not tokens or not self.excess:
+            return 0.0
+        raw = sum(map(self.excess.get, tokens, [0.0] * len(tokens))) / (len(tokens) + 20) ** self.power
+        return (1 + math.tanh(raw / self.half - 1)) / 2
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -87,35 +90,13 @@ def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n_docs")))
 
 
-def _contexts(sample: DataFrame) -> DataFrame:
-    """``label, word, n``: the different words that a word follows in the texts of a class."""
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for label, group in batch.groupby("label"):
-                seen: set[tuple[str, str]] = set()
-                for text in group["text"]:
-                    tokens = words(text)
-                    seen.update(zip(["", *tokens], tokens))
-                    if len(seen) > HELD:
-                        yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
-                        seen.clear()
-                if seen:
-                    yield pd.DataFrame(list(seen), columns=["before", "word"]).assign(label=int(label))
-
-    found = sample.select("label", "text").mapInPandas(pairs, "before string, word string, label int")
-    return found.distinct().groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _class_model(counts: DataFrame, label: int) -> tuple[Column, float, float]:
-    """Discounted count of a word in ``n_<label>``, the class total and the mass left to the shared counts."""
-    n = F.col(f"n_{label}")
-    histogram = {r.n: r.words for r in counts.groupBy(F.least(n, F.lit(5)).alias("n"))
-                 .agg(F.count(F.lit(1)).alias("words")).collect()}
-    d = discounts(histogram)
-    off = F.when(n >= 3, d[3]).when(n == 2, d[2]).when(n == 1, d[1]).otherwise(0.0)
-    total, kept = counts.agg(F.sum(n), F.sum(n - off)).first()
-    total = float(total or 1)
-    return (n - off) / total, total, 1 - float(kept or 0) / total
+def likelihood(n_texts: np.ndarray, shared: np.ndarray, backoff: float) -> np.ndarray:
+    """Likelihood of every word in a class, from the number of its texts that hold the word."""
+    off = np.array(discounts(Counter(n_texts.tolist())))[np.minimum(n_texts, 3)]
+    total = n_texts.sum()
+    own = (n_texts - off + off.sum() * shared) / total
+    trust = total * shared / (total * shared + backoff)
+    return trust * own + (1 - trust) * shared
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -124,8 +105,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1) of the documents that may be learnt from.
     At most ``per_class`` of each class are used, chosen by a hash of the id; a quarter of them sets
-    margin, power and threshold. The shared counts cover every document. Without labels of both classes no word is
-    telling and every score is 0.
+    backoff, share, power and threshold. The shared counts cover every document. Words that no labelled
+    text holds speak for neither class. Without labels of both classes every score is 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL")
     order = F.xxhash64(F.col("id").cast("string"))
@@ -135,32 +116,39 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     sample = staged(texts.join(F.broadcast(chosen), "id").withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(4))),
                     "toxicity-sample")
 
-    by_class = _contexts(sample.where("fold > 0")).groupBy("word").agg(
-        *(F.coalesce(F.sum(F.when(F.col("label") == k, F.col("n"))), F.lit(0)).alias(f"n_{k}") for k in (0, 1)))
+    learnt = sample.where("fold > 0").select("label", "text").distinct()
+    by_class = [document_counts(learnt.where(F.col("label") == k), "text").withColumnRenamed("n_docs", f"n_{k}") for k in (0, 1)]
     shared = staged(document_counts(docs, text_col), "document-counts")
     everywhere = float(shared.agg(F.sum("n_docs")).first()[0] or 1)
-    counts = staged(by_class.join(shared, "word"), "class-counts")
-    (ordinary, _, left_0), (toxic, _, left_1) = _class_model(counts, 0), _class_model(counts, 1)
-    base = F.col("n_docs") / everywhere
-    ratio = F.log((toxic + left_1 * base) / (ordinary + left_0 * base))
     # The words come from a bounded number of labelled texts.
-    telling = (counts.where(f"n_1 >= {CONTEXTS}").select("word", ratio.alias("ratio"))
-               .where(F.col("ratio") > min(MARGINS)).toPandas())
-    models = [ToxicityModel({w: x - margin for w, x in zip(telling["word"], telling["ratio"]) if x > margin}, 1.0, power)
-              for margin in MARGINS for power in LENGTH_POWERS]
-    sent = docs.sparkSession.sparkContext.broadcast(models)
+    known_words = by_class[0].join(by_class[1], "word", "full").join(shared, "word").fillna(0).toPandas()
+    ordinary, toxic = (known_words[f"n_{k}"].to_numpy(np.int64) for k in (0, 1))
+    if not ordinary.any() or not toxic.any():
+        return ToxicityModel({}, 1.0)
+    base = known_words["n_docs"].to_numpy() / everywhere
+    ratios = [likelihood(toxic, base, backoff) / likelihood(ordinary, base, backoff) for backoff in BACKOFFS]
+    excess = np.column_stack([np.log1p(share * (ratio - 1)) for ratio, share in product(ratios, SHARES)])
+    sent = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(known_words["word"])}, excess.astype(np.float32)))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def raw_scores(text: pd.Series) -> pd.Series:
-        return pd.Series([[m.raw(t) for m in sent.value] for t in text])
-
-    held = sample.where("fold = 0").select("label", raw_scores("text").alias("raw")).toPandas()
+    def sums(text: pd.Series) -> pd.Series:
+        """Number of words, and the sum of their log ratios under each choice."""
+        at, each = sent.value
+        found = []
+        for tokens in map(words, text):
+            rows = [at[w] for w in tokens if w in at]
+            found.append(np.append(len(tokens), each[rows].sum(axis=0, dtype=np.float64)))
+        return pd.Series(found)
+
+    held = sample.where("fold = 0").select("label", sums("text").alias("sums")).toPandas()
     if held.empty:
-        return models[0]
-    raw, label = np.array(held["raw"].tolist()), held["label"].to_numpy()
-    found = [best_threshold(raw[:, i], label) for i in range(len(models))]
-    best = max(range(len(models)), key=lambda i: found[i][:2])
-    return replace(models[best], half=found[best][2])
+        return ToxicityModel(dict(zip(known_words["word"], excess[:, 0].tolist())), 1.0)
+    summed, label = np.array(held["sums"].tolist()), held["label"].to_numpy()
+    choices = list(product(range(excess.shape[1]), LENGTH_POWERS))
+    found = [best_threshold(summed[:, 1 + i] / (summed[:, 0] + 20) ** power, label) for i, power in choices]
+    best = max(range(len(choices)), key=lambda i: found[i][:2])
+    column, power = choices[best]
+    return ToxicityModel(dict(zip(known_words["word"], excess[:, column].tolist())), found[best][2], power)
 
 
 def best_threshold(raw: np.ndarray, label: np.ndarray) -> tuple[float, float, float]:
@@ -174,7 +162,7 @@ def best_threshold(raw: np.ndarray, label: np.ndarray) -> tuple[float, float, fl
         return 0.0, 0.0, 1.0
     f1 = np.where(ends, 2 * hits / (np.arange(1, len(raw) + 1) + label.sum()), -1)
     at = int(f1.argmax())
-    below = raw[at + 1] if at + 1 < len(raw) else 0.0
+    below = max(raw[at + 1], 0.0) if at + 1 < len(raw) else 0.0
     half = (raw[at] + below) / 2
     return float(f1[at]), float((raw[at] - below) / half), float(half)
 

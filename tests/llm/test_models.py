@@ -50,3 +50,15 @@ def test_no_labels_give_no_telling_words(spark):
     docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.excess == {} and toxicity.drop_toxic(docs, model).count() == 2
+
+
+def test_toxic_words_with_a_single_context(spark):
+    # The texts and the insult "grolk" are made up.
+    rng = np.random.default_rng(2)
+    text = lambda: " ".join(rng.choice(["you", *(a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst")], 40))
+    rows = [(i, f"{text()} you grolk {text()}" if i % 4 == 0 else text(), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id < 320").select("doc_id", "toxic"))
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs.where("doc_id >= 320"), model).collect()}
+    assert kept == {i for i in range(320, 400) if i % 4}
+    assert min(model.excess.values()) < 0 < max(model.excess.values())
