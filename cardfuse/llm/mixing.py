@@ -2,7 +2,8 @@
 
 Iterative proportional fitting: documents are summed into cells, one for each
 combination of levels. Each sweep scales the cells to the target shares of one
-column after the other, until all of them hold. A document is then kept with a
+column after the other, until all of them hold. Targets that are not given are
+the shares of one tempered table of cells, so they can all hold at once. A document is then kept with a
 probability in proportion to its cell's weight; the largest weight keeps all of
 its documents, so no probability has to be cut off and the shares hold.
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cardfuse.session import staged
 
 MARGINS = ("source", "lang", "topic")
-# Shares become their power before they are normalised: 1 keeps the mix, 0 evens it out.
+# Tokens of a cell become their power: 1 keeps the mix, 0 evens the cells out.
 TEMPER = 0.7
 TOLERANCE, SWEEPS = 0.001, 100
 
@@ -40,10 +41,9 @@ def _level(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
 
 
-def tempered_shares(cells: DataFrame, name: str, temper: float = TEMPER) -> DataFrame:
-    """``name, share`` of every level that holds tokens: its share of all tokens to the power ``temper``."""
-    held = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    return held.select(name, F.pow("tokens", F.lit(temper)).alias("share"))
+def tempered(cells: DataFrame, temper: float = TEMPER) -> DataFrame:
+    """``cells`` with their tokens to the power ``temper``."""
+    return cells.where("tokens > 0").withColumn("tokens", F.pow("tokens", F.lit(temper)))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = TOLERANCE, sweeps: int = SWEEPS) -> DataFrame:
@@ -82,15 +82,22 @@ def with_probability(docs: DataFrame, text_col: str = "text", margins: Sequence[
                      targets: Mapping[str, DataFrame] | None = None, out: str = "probability") -> DataFrame:
     """``docs`` with the probability ``out`` of keeping each document.
 
-    ``targets`` gives ``level, share`` for a margin; others are tempered from the corpus. NULL is a
-    level of its own. Documents without text or without a target have probability 0.
+    ``targets`` gives ``level, share`` for a margin; others follow from the tempered corpus once it meets
+    those. Raises an error when the given targets contradict each other. NULL is a level of its own. Documents without text or without a target have probability 0.
     """
     keys = {name: f"_{out}_{name}" for name in margins}
     keyed = docs.withColumns({key: _level(name) for name, key in keys.items()})
     cells = staged(keyed.groupBy(*keys.values()).agg(F.sum(token_estimate(F.col(text_col))).alias("tokens")), "cells")
-    goals = {key: (targets[name].select(_level(name).alias(key), "share") if targets and name in targets
-                   else tempered_shares(cells, key, temper)) for name, key in keys.items()}
-    fitted = rake(cells, goals)
+    given = {keys[name]: target.select(_level(name).alias(keys[name]), "share") for name, target in (targets or {}).items() if name in keys}
+    aim = tempered(cells, temper)
+    if given:
+        aim = rake(aim, given).withColumn("tokens", F.col("tokens") * F.col("weight")).drop("weight")
+    aim = staged(aim, "aim")
+    try:
+        fitted = rake(cells, {key: aim.groupBy(key).agg(F.sum("tokens").alias("share")) for key in keys.values()})
+    except ValueError:
+        # Levels that hardly mix are raked slowly; the table that the targets come from meets them as it is.
+        fitted = cells.join(aim.withColumnRenamed("tokens", "aim"), list(keys.values())).withColumn("weight", F.col("aim") / F.col("tokens"))
     most = fitted.agg(F.max("weight")).first()[0] or 1.0
     chances = fitted.select(*keys.values(), (F.col("weight") / most).alias(out))
     empty = F.coalesce(F.length(text_col), F.lit(0)) == 0
