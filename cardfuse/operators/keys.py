@@ -64,8 +64,9 @@ def drop_keyless(dim: DataFrame, key: str) -> DataFrame:
 def latest_per_key(dim: DataFrame, key: str | Sequence[str], order: str | Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (compared left to right).
 
-    For keys that few rows share: the rows are shuffled by key first and sorted once. An
-    aggregation before the shuffle would sort them twice and drop next to nothing.
+    Aggregated in two steps: every task first reduces its own input to one row per key, and only those
+    rows are shuffled. A key that holds a large part of all rows thus costs the receiving task one row
+    per sending task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
@@ -74,5 +75,5 @@ def latest_per_key(dim: DataFrame, key: str | Sequence[str], order: str | Sequen
     if not payload:
         return dim.select(*keys).distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in payload])
-    picked = dim.repartition(*keys).groupBy(*keys).agg(F.max_by(row, order_col).alias("_row"))
+    picked = dim.groupBy(*keys).agg(F.max_by(row, order_col).alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*dim.columns)

@@ -35,8 +35,12 @@ def file_labels(label_files: DataFrame, warn: bool = True) -> DataFrame:
 
 
 def parsed_labels(label_files: DataFrame, warn: bool = True) -> DataFrame:
-    """:func:`file_labels`, parsed once although the test for labels and the join both read them."""
-    return file_labels(label_files, warn) if warn else staged(file_labels(label_files, warn), "file-labels")
+    """:func:`file_labels`, parsed once although the test for labels and the join both read them.
+
+    With ``warn`` the scan has already written its labels; without, they are written here.
+    """
+    labels = file_labels(label_files, warn)
+    return labels if warn else staged(labels, "file-labels")
 
 
 def latest_file_labels(label_files: DataFrame, warn: bool = True) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw JSON files held one per row (``file_id, path, received_at, body``).
 
 Label and code files arrive as whole JSON documents. Each document is parsed
-inside the task that holds its row with Spark's JSON functions, so the work
-spreads over files; no document is read by the Spark driver. Shapes:
+once, inside the task that holds its row, so the work spreads over files; no
+document is read by the Spark driver. Shapes:
 
 * records: a JSON array of objects, or a ``.jsonl`` file whose non-empty lines
   are objects;
@@ -12,6 +12,9 @@ spreads over files; no document is read by the Spark driver. Shapes:
 
 A ``.jsonl`` file with one object and neither of these fields is a map.
 
+The declared type of a parse tells objects from strings that merely hold JSON
+text: a string is no map, so it never becomes a record or a wrapped map.
+
 A key repeated inside one object keeps its last value. That is resolved inside
 the row by sorting the entries by (key, position) and keeping the last entry of
 each run, which is O(n log n) per document and needs no shuffle.
@@ -20,6 +23,7 @@ each run, which is O(n log n) per document and needs no shuffle.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +34,9 @@ from cardfuse.session import staged
 log = logging.getLogger("cardfuse")
 
 _MAP = "map<string,string>"
-_ARRAY = "array<string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An object whose first value is an object too. Possessive, so that long keys need no deep recursion.
+_WRAPPED = r'^\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:\s*\{'
 
 
 def _starts(c: Column, ch: str) -> Column:
@@ -42,20 +48,30 @@ def _blank(c: Column) -> Column:
     return ~c.rlike(r"\S")
 
 
-def _as_object(c: Column) -> Column:
-    """The text parsed as one JSON object (NULL when it is anything else)."""
-    return F.when(_starts(c, "{"), _only_value(c, _MAP))
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _only_value(c: Column, kind: str) -> Column:
-    """The text parsed as one JSON value; NULL when more text follows, which an array around it makes an error."""
-    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>")
-    return F.when(F.size(values) == 1, values[0])
+    """The text parsed as one JSON value of type ``kind``.
+
+    NULL when it is of another type or malformed, or when more text follows: an array around the text
+    makes that an error or a second element.
+    """
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>", _STRICT)
+    return _bind(values, lambda v: F.when(F.size(v) == 1, v[0]))
+
+
+def _as_object(c: Column) -> Column:
+    """The text parsed as one JSON object (NULL when it is anything else)."""
+    return F.when(_starts(c, "{"), _only_value(c, _MAP))
 
 
 def _is_json(c: Column) -> Column:
     """True when the text is one valid JSON value."""
-    return F.get_json_object(c, "$").isNotNull()
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
 
 
 def _last_per_key(m: Column) -> Column:
@@ -74,46 +90,45 @@ def _last_per_key(m: Column) -> Column:
         "array<struct<k:string,p:int,v:string>>"))
 
 
-def _all_present(arr: Column) -> Column:
-    return F.forall(arr, lambda x: x.isNotNull())
+def _all_objects(records: Column) -> Column:
+    """The parsed records, or NULL when one of them is no object."""
+    return _bind(records, lambda r: F.when(F.forall(r, lambda x: x.isNotNull()), r))
+
+
+def _lines(body: Column) -> Column:
+    """The non-empty lines of a JSON Lines file."""
+    return F.filter(F.split(body, "\n"), lambda line: ~_blank(line))
 
 
 def spread(files: DataFrame) -> DataFrame:
     """Spread file rows over the cluster before they are parsed, which costs far more than the shuffle.
 
-    One Parquet row group of raw documents is read by a single task otherwise.
+    One Parquet row group of raw documents is read by a single task otherwise. The number of partitions
+    is given, since adaptive execution would merge small ones, however long their parse takes.
     """
-    return files.repartition("file_id")
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(partitions, "file_id")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Per file: its parsed forms and a validity flag, computed once.
+    """Per file its parsed form, each body parsed once.
 
-    Columns added: ``obj`` (map of the whole body when it is one object),
-    ``recs`` (array of record maps when the body is an array of objects or a
-    JSON Lines file of objects), ``valid`` (the body, or every non-empty line
-    of a ``.jsonl`` file, is valid JSON).
+    Columns added, at most one of the first two set: ``inner`` (the entries of an object wrapped in an
+    object with one key), ``recs`` (array of record maps: a body that is an array of objects, or a JSON
+    Lines file of objects) and ``obj`` (map of the whole body when it is one object, not wrapped).
     """
-    files = spread(files)
-    body = F.col("body")
-    is_lines = F.lower(F.col("path")).endswith(".jsonl")
-    lines = F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln))
-    line_objs = F.transform(lines, _as_object)
-    elems = F.when(_starts(body, "["), _only_value(body, _ARRAY))
-    elem_objs = F.transform(elems, _as_object)
-    recs = (F.when(is_lines, F.when(_all_present(line_objs), line_objs))
-            .otherwise(F.when(_all_present(elem_objs), elem_objs)))
-    parsed = files.select(
-        "*",
-        _as_object(body).alias("obj"),
-        elems.alias("elems"),
-        recs.alias("recs"),
-    )
-    # Validity needs a parse of its own only for bodies that are neither an object nor an array.
-    valid = (F.when(F.col("obj").isNotNull() | F.col("elems").isNotNull(), F.lit(True))
-             .when(is_lines, F.forall(F.filter(F.split(body, "\n"), lambda ln: ~_blank(ln)), _is_json))
-             .otherwise(_is_json(body)))
-    return parsed.withColumn("valid", valid).drop("elems")
+    body, lines_file = F.col("body"), F.lower("path").endswith(".jsonl")
+    wrapped = F.when(body.rlike(_WRAPPED), _only_value(body, f"map<string,{_MAP}>"))
+    one_key = _bind(wrapped, lambda m: F.when(
+        (F.size(F.array_distinct(F.map_keys(m))) == 1)
+        & ~(lines_file & F.map_keys(m)[0].isin("transaction_id", "id")), F.element_at(F.map_values(m), -1)))
+    recs = (F.when(F.col("inner").isNotNull(), None)
+            .when(_starts(body, "["), _all_objects(_only_value(body, f"array<{_MAP}>")))
+            .when(lines_file, _all_objects(F.transform(_lines(body), _as_object))))
+    obj = (F.when(F.col("inner").isNotNull(), None)
+           .when(F.col("recs").isNull(), _as_object(body))
+           .when(lines_file & (F.size("recs") == 1) & _starts(body, "{"), F.col("recs")[0]))
+    return (spread(files).withColumn("inner", one_key).withColumn("recs", recs).withColumn("obj", obj))
 
 
 def _some_record_has(key: str) -> Column:
@@ -122,19 +137,11 @@ def _some_record_has(key: str) -> Column:
 
 def _label_shape(parsed: DataFrame) -> DataFrame:
     has = _some_record_has
-    nonempty = F.size("recs") > 0
-    obj = F.col("obj")
-    only_value = F.map_values(obj)[0]
-    inner = F.when((F.size(obj) == 1) & _starts(only_value, "{"), F.from_json(only_value, _MAP))
-    one_record = F.lower("path").endswith(".jsonl") & has("id")
-    shape = (F.when(F.col("recs").isNotNull() & nonempty & has("transaction_id"), F.lit("records"))
-             .when(obj.isNotNull() & ~F.coalesce(one_record, F.lit(False)), F.lit("map"))
-             .when(F.col("recs").isNotNull() & nonempty & has("id"), F.lit("records_id")))
-    return parsed.select(
-        "*",
-        shape.alias("shape"),
-        F.coalesce(inner, obj).alias("label_map"),
-    )
+    one_record = F.coalesce(F.lower("path").endswith(".jsonl") & has("id"), F.lit(False))
+    shape = (F.when(has("transaction_id"), F.lit("records"))
+             .when(F.col("inner").isNotNull() | (F.col("obj").isNotNull() & ~one_record), F.lit("map"))
+             .when(has("id"), F.lit("records_id")))
+    return parsed.withColumn("shape", shape).withColumn("label_map", F.coalesce("inner", "obj"))
 
 
 def classify_label_files(label_files: DataFrame) -> DataFrame:
@@ -145,11 +152,11 @@ def classify_label_files(label_files: DataFrame) -> DataFrame:
     a JSON Lines file) is not valid JSON, ``no_labels`` when it parses but fits
     no shape.
     """
-    shaped = _label_shape(parse_files(label_files))
-    reason = (F.when(F.col("shape").isNotNull(), F.lit(None).cast("string"))
-              .when(~F.col("valid"), F.lit("malformed"))
-              .otherwise(F.lit("no_labels")))
-    return shaped.withColumn("reason", reason)
+    # Only bodies that fit no shape are parsed again, to tell malformed ones from the rest.
+    lines_file = F.lower("path").endswith(".jsonl") & ~_starts(F.col("body"), "[")
+    valid = F.when(lines_file, F.forall(_lines(F.col("body")), _is_json)).otherwise(_is_json(F.col("body")))
+    reason = F.when(F.col("shape").isNull(), F.when(valid, F.lit("no_labels")).otherwise(F.lit("malformed")))
+    return _label_shape(parse_files(label_files)).withColumn("reason", reason)
 
 
 def _label_entries() -> Column:
@@ -171,20 +178,16 @@ def _label_entries() -> Column:
             .when(F.col("shape") == "map", map_entries))
 
 
-def _label_rows(parsed: DataFrame) -> DataFrame:
-    """Label entries of parsed files: ``file_id, received_at, pos, transaction_id, target``."""
+LABEL_ROW = ("file_id", "received_at", "pos", "transaction_id", "target")
+
+
+def _label_rows(label_files: DataFrame) -> DataFrame:
+    """A row per label, and one without ``pos`` for a file that yields none: ``path, reason`` and :data:`LABEL_ROW`."""
     key = F.when(F.col("shape") == "records_id", F.col("e.i")).otherwise(F.col("e.t"))
-    # Unusable files have NULL entries and explode to nothing; no filter on the parsed
-    # columns, which the optimizer would push below the parse and so repeat it.
-    return (parsed
-            .select("file_id", "received_at", "shape", F.explode("entries").alias("e"))
-            .select(
-                "file_id",
-                "received_at",
-                F.col("e.p").alias("pos"),
-                key.try_cast("bigint").alias("transaction_id"),
-                F.col("e.v").alias("target"),
-            ))
+    return (classify_label_files(label_files)
+            .select("file_id", "path", "received_at", "shape", "reason", F.explode_outer(_label_entries()).alias("e"))
+            .select("file_id", "path", "received_at", "reason", F.col("e.p").alias("pos"),
+                    key.try_cast("bigint").alias("transaction_id"), F.col("e.v").alias("target")))
 
 
 def warn_unusable(classified: DataFrame, kind: str = "label file") -> None:
@@ -197,17 +200,16 @@ def warn_unusable(classified: DataFrame, kind: str = "label file") -> None:
 
 
 def scan_label_entries(label_files: DataFrame, warn: bool = False) -> DataFrame:
-    """Label entries with their ordering columns ``file_id, received_at, pos``.
+    """Label entries with their ordering columns: :data:`LABEL_ROW`.
 
-    With ``warn`` the files are parsed once, into a table below the checkpoint root, from which both
-    the warnings and the entries are read.
+    With ``warn`` the labels are written once below the checkpoint root; the warnings and every later
+    reader of the result, such as a test for labels and a join, read that table.
     """
-    parsed = classify_label_files(label_files).select(
-        "file_id", "path", "received_at", "shape", "reason", _label_entries().alias("entries"))
+    rows = _label_rows(label_files)
     if warn:
-        parsed = staged(parsed, "label-files")
-        warn_unusable(parsed)
-    return _label_rows(parsed)
+        rows = staged(rows, "label-files")
+        warn_unusable(rows)
+    return rows.where(F.col("pos").isNotNull()).select(*LABEL_ROW)
 
 
 def fraud_labels_scan(label_files: DataFrame, warn: bool = True) -> DataFrame:
@@ -269,7 +271,7 @@ def key_alias(label_files: DataFrame, key: str = "transaction_id", alias: str =
 
 def classify_object_files(files: DataFrame) -> DataFrame:
     """Files whose whole body is one JSON object; adds ``obj`` and ``reason``."""
-    parsed = spread(files).select("*", _as_object(F.col("body")).alias("obj"))
+    parsed = files.select("*", _as_object(F.col("body")).alias("obj"))
     reason = (F.when(F.col("obj").isNotNull(), F.lit(None).cast("string"))
               .when(_is_json(F.col("body")), F.lit("not_object"))
               .otherwise(F.lit("malformed")))

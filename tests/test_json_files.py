@@ -6,6 +6,7 @@ import datetime
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardfuse.operators.keys import lookup_key_typing
@@ -94,6 +95,37 @@ def test_json_map_scan_keeps_keys_exactly(spark):
     assert out == [(0, " 1683", "a"), (0, "1", '{"x":1}'), (0, "1683", "b"), (0, "59XX", "")]
 
 
+def test_strings_that_hold_json_are_no_objects(spark):
+    df = files(spark, [r'["{\"transaction_id\": 5}"]', r'{"7": "{\"8\": \"Yes\"}"}', r'{"7": {"8": "Yes"}}',
+                       '[{"transaction_id": 1}, "x"]', r'{"7": {"8": "Yes"}, "9": "No"}'])
+    assert json_files.json_records_scan(df).count() == 0
+    assert json_files.key_alias(df).count() == 0
+    got = sorted((r.file_id, r.transaction_id, r.target) for r in json_files.fraud_labels_scan(df).collect())
+    assert got == [(1, 7, '{"8": "Yes"}'), (2, 8, "Yes"), (4, 7, '{"8":"Yes"}'), (4, 9, "No")]
+
+
+def test_an_array_in_a_lines_file_is_records(spark):
+    body = '[\n{"transaction_id": 1, "target": "No"},\n{"transaction_id": 2, "target": "Yes"}\n]'
+    df = files(spark, [body, '[{"id": 3, "target": "No"}]', '[{"id": 4}'], suffix=".jsonl")
+    assert [r.transaction_id for r in json_files.json_records_scan(df).orderBy("file_id", "pos").collect()] == ["1", "2", None]
+    assert labels(json_files.fraud_labels_scan(df)) == [(1, "No"), (2, "Yes"), (3, "No")]
+    report, _ = json_files.label_file_validation(df)
+    assert [r.reason for r in report.orderBy("file_id").collect()] == [None, None, "malformed"]
+
+
+def test_wrapped_map_keeps_the_order_of_its_keys(spark):
+    # 7 and 07 are two keys of one transaction: the later one counts.
+    df = files(spark, ['{"target": {"7": "No", "07": "Yes", "1": "a", "1": "b"}}', '{"t": {"5": "a"}, "t": {"6": "b"}}'])
+    assert labels(latest_file_labels(df)) == [(1, "b"), (6, "b"), (7, "Yes")]
+
+
+def test_label_files_are_parsed_over_many_tasks_once(spark):
+    df = files(spark, ['{"1":"No"}'] * 40)
+    scan = json_files.fraud_labels_scan(df, warn=False)
+    assert scan.withColumn("task", F.spark_partition_id()).select("task").distinct().count() > 1
+    assert scan.exceptAll(json_files.fraud_labels_scan(df)).count() == 0
+
+
 # ---------------------------------------------------------------- brute force over the tables
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
