@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfuse.llm import contamination, main_text, mixing, near_duplicates, quality, secret_scan, simhash, token_counts, toxicity
+from cardfuse.llm import contamination, main_text, mixing, near_duplicates, quality, secret_scan, simhash, token_counts, toxicity, warc
+from cardfuse.session import scratch_path
 from cardfuse.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +73,12 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the tokenizer in ``$TOKENIZER_DIR``."""
     return token_counts.token_counts(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of every page say about it, read back from below the checkpoint folder."""
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"), "intact")
