@@ -7,8 +7,9 @@ chains shrink by a constant factor a round and no bound on the rounds is
 needed: the steps stop at a fixed point, where every node points at the
 smallest node of its component.
 
-The smallest neighbour is a ``min`` aggregated before the shuffle and joined
-back, so a node with very many edges never has to fit one task. Each round's
+The smallest neighbour is a ``min`` aggregated before the shuffle, written, and
+joined back. Both sides of that join are then plain tables, so adaptive execution
+can split the edges of a node that has very many over several tasks. Each round's
 edges are written below the shared checkpoint folder, which keeps the lineage
 one round long.
 """
@@ -25,15 +26,20 @@ from cardfuse.session import staged
 log = logging.getLogger("cardfuse")
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """``hi, least``: the smallest neighbour of every node, written once."""
+    return staged(edges.groupBy("hi").agg(F.min("lo").alias("least")), "least-neighbours")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    least = both.groupBy("hi").agg(F.min("lo").alias("least")).select("hi", F.least("hi", "least").alias("least"))
+    least = _least_neighbours(both).select("hi", F.least("hi", "least").alias("least"))
     return (both.join(least, "hi").where(F.col("lo") > F.col("hi"))
             .select(F.col("lo").alias("hi"), F.col("least").alias("lo")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
+    least = _least_neighbours(edges)
     moved = (edges.join(least, "hi").where(F.col("lo") != F.col("least"))
              .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
     return moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()

@@ -20,8 +20,7 @@ fact's NULL-key rows. The lookup key is converted to the type of the column it
 matches, never the other way round, so the fact keeps its partitioning. Join
 strategies are left to Catalyst and adaptive execution: a lookup is broadcast
 only when its estimated or measured size is under the broadcast threshold,
-and a sort-merge join with skew splitting is used beyond it. Lookups marked
-``bounded`` (a single code-list document) are always broadcast.
+and a sort-merge join with skew splitting is used beyond it.
 """
 
 from __future__ import annotations
@@ -52,7 +51,6 @@ class Lookup:
     right_key: str
     on: str | tuple[str, str]
     optional: bool = False
-    bounded: bool = False
     protect: Sequence[str] = field(default_factory=tuple)
     nonempty: bool | None = None
 
@@ -86,7 +84,7 @@ def freeze(lookups: Sequence[Lookup], folder: str) -> list[Lookup]:
         path = f"{folder.rstrip('/')}/{i:02d}_{x.name}"
         x.table.write.mode("overwrite").parquet(path)
         table = x.table.sparkSession.read.schema(x.table.schema).parquet(path)
-        frozen.append(Lookup(x.name, table, x.right_key, x.on, x.optional, x.bounded, x.protect, x.nonempty))
+        frozen.append(Lookup(x.name, table, x.right_key, x.on, x.optional, x.protect, x.nonempty))
     return frozen
 
 
@@ -194,8 +192,6 @@ def attach(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     out = fact
     for i in roots:
         b = branch(i)
-        if lookups[i].bounded:
-            b = F.broadcast(b)
         out = out.join(b, out[lookups[i].on] == b[private_column(i, lookups[i].right_key)], "left")
     return out
 

@@ -46,7 +46,7 @@ def latest_cards(cards: DataFrame, columns: list[str]) -> DataFrame:
 def fraud_rate_by_mcc(card_txns: DataFrame, fraud_labels: DataFrame, mcc_files: DataFrame) -> DataFrame:
     """Fraud rate of labelled transactions per category code, with its current description."""
     rates = _rates(labelled_txns(card_txns, fraud_labels, ["mcc"]).where(F.col("mcc").isNotNull()), ["mcc"])
-    codes = F.broadcast(latest_per_key(current_codes(mcc_files), "mcc", "mcc_description"))
+    codes = latest_per_key(current_codes(mcc_files), "mcc", "mcc_description")
     return (rates.join(codes, "mcc", "left")
             .select("mcc", "mcc_description", "labelled", "frauds", "fraud_rate"))
 

@@ -1,10 +1,8 @@
-"""Slowly changing dimensions and upserts keyed by id.
+"""Slowly changing dimensions, and tables that are kept up to date batch by batch.
 
-:class:`KeyedTable` holds one row per key in blocks. Merging a batch writes new
-versions of the blocks its keys fall in beside the old ones, then a list of the
-version in force for every block, and last a commit record that names the list.
-Readers follow the last record, so a merge that stops at any point before it
-changes nothing; a restart skips recorded batches and merges the others again.
+:func:`merge_batch` unites the rows so far with a batch, keeps the latest row per key and writes the result as a
+new Parquet table below a folder, from which the next batch goes on. Spark marks a table as finished when all of
+it is written, so a merge that stops half way changes nothing, and merging the batch again completes it.
 """
 
 from __future__ import annotations
@@ -12,89 +10,40 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardfuse.operators.keys import latest_per_key
 
-_BLOCK, _VERSION = "__block", "__version"
 
+def _merged(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The finished tables below ``folder`` by the number of the last batch in them."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    tables = [mark.getPath().getParent() for mark in found]
+    return {int(t.getName().split("-")[1]): t.toString() for t in tables}
 
-def id_blocks(key: str, size: int) -> Column:
-    """Blocks of ``size`` consecutive ids, for ids that rise with arrival: a batch touches the newest blocks."""
-    return F.floor(F.col(key) / F.lit(size)).cast("bigint")
 
+def current_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The table below ``folder`` after the last finished merge; empty before the first."""
+    tables = _merged(spark, folder)
+    return spark.read.schema(schema).parquet(tables[max(tables)]) if tables else spark.createDataFrame([], schema)
 
-def hash_blocks(key: str, blocks: int) -> Column:
-    """``blocks`` blocks of about equal size, for ids without an order in time."""
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("bigint")
 
+def merge_batch(batch: DataFrame, folder: str, number: int, key: str, order: str | Sequence[str]) -> bool:
+    """Merge the batch with this number into the table below ``folder``; returns whether it was new.
 
-class KeyedTable:
-    """A table below ``root`` that is merged batch by batch, where a later ``order`` value replaces an earlier one.
-
-    ``block`` gives the block of a row from its key. A merge costs as much as the blocks it touches; a
-    block should hold some hundred megabytes.
+    A row replaces the stored row of its key only when its ``order`` is later. Numbers rise with each batch; one
+    that is not above the last merged number was merged before and is passed over. Tables of earlier batches stay
+    until their owner removes them. Each merge writes the whole table, so batches should not be small next to it.
     """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str | Sequence[str],
-                 schema: T.StructType, block: Column):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.key, self.order, self.schema, self.block = key, order, schema, block
-
-    def _commits(self) -> list[tuple[str, int, str]]:
-        """Batch id, number and version name of every merge, oldest first."""
-        try:
-            rows = self.spark.read.schema("batch_id string, number int, version string").json(f"{self.root}/commits").collect()
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted(map(tuple, rows), key=lambda r: r[1])
-
-    def _commit(self, batch_id: str, number: int, version: str) -> None:
-        record = self.spark.createDataFrame([(batch_id, number, version)], "batch_id string, number int, version string")
-        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
-
-    def committed_batches(self) -> set[str]:
-        return {batch for batch, _, _ in self._commits()}
-
-    def _in_force(self, version: str) -> DataFrame:
-        return self.spark.read.schema(f"{_BLOCK} bigint, {_VERSION} string").parquet(f"{self.root}/blocks/{version}")
-
-    def _rows(self, blocks: DataFrame) -> DataFrame:
-        """Rows of the given block versions; the join prunes the folders of all others."""
-        stored = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.StringType()), T.StructField(_BLOCK, T.LongType())])
-        return self.spark.read.schema(stored).parquet(f"{self.root}/data").join(blocks, [_VERSION, _BLOCK], "left_semi")
-
-    def current(self) -> DataFrame:
-        """The table after the last finished merge (empty before the first)."""
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        return self._rows(self._in_force(commits[-1][2])).select(self.schema.names)
-
-    def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge ``batch`` unless it was merged before; returns whether it was."""
-        commits = self._commits()
-        if batch_id in {b for b, _, _ in commits}:
-            return False
-        number = len(commits) + 1
-        version = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        incoming = batch.select(self.schema.names).withColumn(_BLOCK, self.block)
-        touched = incoming.select(_BLOCK).distinct()
-        blocks = touched.withColumn(_VERSION, F.lit(version))
-        if commits:
-            before = self._in_force(commits[-1][2])
-            incoming = incoming.unionByName(self._rows(before.join(touched, _BLOCK, "left_semi")).select(*self.schema.names, _BLOCK))
-            blocks = blocks.unionByName(before.join(touched, _BLOCK, "left_anti"))
-        merged = latest_per_key(incoming, self.key, self.order)
-        merged.repartition(_BLOCK).write.partitionBy(_BLOCK).parquet(f"{self.root}/data/{_VERSION}={version}")
-        blocks.write.parquet(f"{self.root}/blocks/{version}")
-        self._commit(batch_id, number, version)
-        return True
+    spark = batch.sparkSession
+    if number <= max(_merged(spark, folder), default=-1):
+        return False
+    rows = current_rows(spark, folder, batch.schema).unionByName(batch)
+    latest_per_key(rows, key, order).write.parquet(f"{folder.rstrip('/')}/batch-{number:06d}-{uuid.uuid4().hex[:8]}")
+    return True
 
 
 def card_history_scd2(cards: DataFrame) -> DataFrame:

@@ -62,8 +62,7 @@ def wide_lookups(labels: DataFrame, cards: DataFrame, users: DataFrame, mcc_file
         lk.Lookup("labels", labels, "transaction_id", "id", optional=True),
         lk.Lookup("cards", cards, "id", "card_id", optional=True),
         lk.Lookup("users", users, "id", ("cards", "user_id"), optional=True),
-        lk.Lookup("mcc", code_list(mcc_files, schemas.CURRENT_CODE_LIST), "mcc", "mcc",
-                  optional=True, bounded=True),
+        lk.Lookup("mcc", code_list(mcc_files, schemas.CURRENT_CODE_LIST), "mcc", "mcc", optional=True),
     ]
 
 
@@ -77,8 +76,7 @@ def fuse_qualified(card_txns: DataFrame, label_files: DataFrame, cards: DataFram
                    mcc_files: DataFrame, warn: bool = True) -> DataFrame:
     """Wide enrichment keeping every lookup key; clashing lookup columns become ``<table>_<name>``."""
     lookups = wide_lookups(parsed_labels(label_files, warn), cards, users, mcc_files)
-    return lk.enrich(card_txns, [lk.Lookup(x.name, x.table, x.right_key, x.on, bounded=x.bounded)
-                                 for x in lookups], "qualify")
+    return lk.enrich(card_txns, [lk.Lookup(x.name, x.table, x.right_key, x.on) for x in lookups], "qualify")
 
 
 def overlay_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame, mcc_files: DataFrame,
@@ -91,7 +89,7 @@ def overlay_lookups(label_files: DataFrame, cards: DataFrame, users: DataFrame,
         lk.Lookup("cards", latest_per_key(cards, "id", "updated_at"), "id", "card_id", protect=protect),
         lk.Lookup("users", latest_per_key(users, "id", "updated_at"), "id", ("cards", "user_id"),
                   protect=protect),
-        lk.Lookup("mcc", latest_per_key(codes, "mcc", "mcc_description"), "mcc", "mcc", bounded=True),
+        lk.Lookup("mcc", latest_per_key(codes, "mcc", "mcc_description"), "mcc", "mcc"),
     ]
 
 
@@ -201,7 +199,7 @@ def wide_multiplicity(card_txns: DataFrame, label_files: DataFrame, cards: DataF
     return (card_txns.select("id", "card_id", "mcc")
             .join(labels, "id", "left")
             .join(card_rows, "card_id", "left")
-            .join(F.broadcast(codes), "mcc", "left")
+            .join(codes, "mcc", "left")
             .select("id", (F.coalesce("n_labels", F.lit(1)) * F.coalesce("n_cards", F.lit(1))
                            * F.coalesce("n_codes", F.lit(1))).cast("bigint").alias("wide")))
 

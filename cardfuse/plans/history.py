@@ -152,7 +152,10 @@ def fraud_history_features(card_txns: DataFrame, fraud_labels: DataFrame) -> Dat
         F.when(known, F.count(F.lit(1)).over(card.rangeBetween(-DAY, -1))).alias("txns_24h"),
         F.when(known, F.coalesce(spent, F.lit(0)).cast(SUM_TYPE)).alias("purchases_30d_usd"),
         F.when(known, F.first("us").over(shop) == F.col("us")).alias("new_merchant"))
+    # A transaction without a merchant has a past of its own, which is empty.
+    nowhere = F.when(F.col("merchant_id").isNull(), F.col("id"))
     own = by_card.withColumns({"own": F.lit(True), "at": F.col("txn_ts"), "labelled": F.lit(0), "frauds": F.lit(0)})
     both = own.unionByName(_decisions(txns, fraud_labels).withColumn("own", F.lit(False)), allowMissingColumns=True)
-    summed = totals_before(both, "merchant_id", "at", {"merchant_labelled": F.col("labelled"), "merchant_frauds": F.col("frauds")})
+    both = both.withColumn("shop", F.struct("merchant_id", nowhere.alias("id")))
+    summed = totals_before(both, "shop", "at", {"merchant_labelled": F.col("labelled"), "merchant_frauds": F.col("frauds")})
     return summed.where("own").select(*by_card.columns, "merchant_labelled", "merchant_frauds")

@@ -106,7 +106,7 @@ def unmatched_card_ids(card_txns: DataFrame, cards: DataFrame) -> DataFrame:
 def unknown_mcc_codes(card_txns: DataFrame, mcc_files: DataFrame) -> DataFrame:
     """Category codes used by transactions but missing from the current code list."""
     used = card_txns.where(F.col("mcc").isNotNull()).groupBy("mcc").agg(F.count(F.lit(1)).alias("txn_rows"))
-    codes = F.broadcast(current_codes(mcc_files).select("mcc"))
+    codes = current_codes(mcc_files).select("mcc")
     return used.join(codes, "mcc", "left_anti")
 
 

@@ -95,7 +95,7 @@ def join_users(spark: SparkSession, folder: str) -> DataFrame:
 def join_mcc(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     codes = fusion.current_codes(t.mcc_files)
-    lookups = [fusion.lk.Lookup("mcc", codes, "mcc", "mcc", bounded=True)]
+    lookups = [fusion.lk.Lookup("mcc", codes, "mcc", "mcc")]
     return fusion.lk.enrich(t.card_txns.select("id", "ingest_ts", "mcc"), lookups, "suffix")
 
 

@@ -7,8 +7,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardfuse import reports
+from cardfuse.operators import graph
 from cardfuse.operators.graph import connected_components
 from cardfuse.plans.links import holder_edges
 from cardfuse.sources.tables import Tables
@@ -108,3 +110,24 @@ def test_components_of_a_long_chain(spark, caplog, order):
 
 def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
+def test_a_hub_is_spread_over_tasks(spark):
+    leaves = 100_000
+    # One node is linked to all others, next to many small components.
+    edges = spark.range(1, leaves + 1).select(F.lit(0).cast("bigint").alias("lo"), F.col("id").alias("hi"))
+    edges = edges.unionByName(spark.range(leaves + 1, 3 * leaves, 2).select(F.col("id").alias("lo"), (F.col("id") + 1).alias("hi")))
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        joined = both.join(graph._least_neighbours(both), "hi").groupBy(F.spark_partition_id()).count()
+        tasks = sorted(r["count"] for r in joined.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(tasks) == both.count() and tasks[-1] <= 4 * tasks[len(tasks) // 2]

@@ -1,35 +1,30 @@
-"""Keyed table merges: order-independent, idempotent on replay, resumable after a stop."""
+"""Tables merged batch by batch: order-independent, unchanged by a replay, resumable after a stop."""
 
 from __future__ import annotations
 
-import glob
-import os
-
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cardfuse import schemas
 from cardfuse.operators.keys import latest_per_key
-from cardfuse.plans.dimensions import KeyedTable, card_history_scd2, hash_blocks, id_blocks
+from cardfuse.plans.dimensions import card_history_scd2, current_rows, merge_batch
 from cardfuse.sources.tables import Tables
 from tests.conftest import scratch_dir
 from tests.rows import assert_same_rows
 
 
-def test_merge_in_any_order_with_restart_and_replay(spark, sf001):
+def test_merge_in_any_order_with_replay(spark, sf001):
     cards = Tables(spark, sf001).cards
     parts = cards.randomSplit([1.0, 1.0, 1.0], seed=5)
-    root = f"{scratch_dir()}/dim"
-    first = KeyedTable(spark, root, "id", "updated_at", schemas.CARDS, hash_blocks("id", 8))
-    assert first.merge("b2", parts[2])
-    resumed = KeyedTable(spark, root, "id", "updated_at", schemas.CARDS, hash_blocks("id", 8))
-    assert not resumed.merge("b2", parts[2])
-    assert resumed.merge("b0", parts[0]) and resumed.merge("b1", parts[1])
-    assert not resumed.merge("b0", parts[0])
+    folder = f"{scratch_dir()}/cards"
+    assert current_rows(spark, folder, cards.schema).count() == 0
+    assert merge_batch(parts[2], folder, 0, "id", "updated_at")
+    assert not merge_batch(parts[2], folder, 0, "id", "updated_at")
+    assert merge_batch(parts[0], folder, 1, "id", "updated_at") and merge_batch(parts[1], folder, 2, "id", "updated_at")
+    assert not merge_batch(parts[0], folder, 1, "id", "updated_at")
+    # The same rows under a new number change nothing either.
+    assert merge_batch(parts[0], folder, 3, "id", "updated_at")
     want = latest_per_key(cards, "id", "updated_at")
-    assert_same_rows(resumed.current().collect(), want.collect(), "dimension")
-    assert resumed.committed_batches() == {"b0", "b1", "b2"}
+    assert_same_rows(current_rows(spark, folder, cards.schema).collect(), want.collect(), "cards")
 
 
 def test_scd2_intervals_chain(spark, sf001):
@@ -40,33 +35,14 @@ def test_scd2_intervals_chain(spark, sf001):
     assert chained.count() == hist.where("valid_to IS NOT NULL").count()
 
 
-def test_a_merge_touches_only_the_blocks_of_its_keys(spark, sf001):
-    txns = Tables(spark, sf001).card_txns
-    lo = txns.agg(F.min("id")).first()[0]
-    root = f"{scratch_dir()}/unified"
-    table = KeyedTable(spark, root, "id", "ingest_ts", schemas.CARD_TXNS, id_blocks("id", 1000))
-    edge = (lo // 1000 + 1) * 1000
-    assert table.merge("early", txns.where(F.col("id") < edge)) and table.merge("late", txns.where(F.col("id") >= edge))
-    folders = sorted(glob.glob(f"{root}/data/*"))
-    assert os.path.basename(glob.glob(f"{folders[0]}/__block=*")[0]) == f"__block={lo // 1000}"
-    assert not os.path.exists(f"{folders[1]}/__block={lo // 1000}")
-    assert_same_rows(table.current().collect(), latest_per_key(txns, "id", "ingest_ts").collect(), "blocks")
-
-
-def test_a_merge_that_stops_before_its_commit_loses_nothing(spark, monkeypatch):
-    schema = T.StructType().add("id", "long").add("at", "long")
-    table = KeyedTable(spark, f"{scratch_dir()}/table", "id", "at", schema, id_blocks("id", 10))
-    first, second = (spark.createDataFrame([(i, at) for i in range(at, 30)], schema) for at in (0, 5))
-    table.merge("first", first)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr(table, "_commit", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            table.merge("second", second)
-    assert sorted(map(tuple, table.current().collect())) == [(i, 0) for i in range(30)]
-    assert table.merge("second", second)
-    assert sorted(map(tuple, table.current().collect())) == [(i, 5 if i >= 5 else 0) for i in range(30)]
-    assert table.merge("nothing", first.limit(0)) and table.current().count() == 30
+def test_a_merge_that_stops_half_way_loses_nothing(spark):
+    folder = f"{scratch_dir()}/table"
+    first, second = (spark.createDataFrame([(i, at) for i in range(at, 30)], "id long, at long") for at in (0, 5))
+    assert merge_batch(first, folder, 0, "id", "at")
+    broken = second.withColumn("at", F.expr("IF(id = 20, raise_error('made up for the test'), at)").cast("long"))
+    with pytest.raises(Exception, match="made up"):
+        merge_batch(broken, folder, 1, "id", "at")
+    assert sorted(map(tuple, current_rows(spark, folder, first.schema).collect())) == [(i, 0) for i in range(30)]
+    assert merge_batch(second, folder, 1, "id", "at")
+    assert sorted(map(tuple, current_rows(spark, folder, first.schema).collect())) == [(i, 5 if i >= 5 else 0) for i in range(30)]
+    assert merge_batch(first.limit(0), folder, 2, "id", "at") and current_rows(spark, folder, first.schema).count() == 30
