@@ -25,7 +25,7 @@ def test_held_out_toxicity(spark, data_root):
 
 
 def test_odd_texts_have_scores():
-    model = toxicity.ToxicityModel({"vile": 2.0}, 0.05)
+    model = toxicity.ToxicityModel({"vile": 0}, np.array([900.0]), np.zeros(0, dtype=np.int64), np.ones(0), half=0.02)
     assert [model.score(t) for t in (None, "", "123 !!")] == [0, 0, 0]
     assert model.score("vile") > 0.5 > model.score("fine " * 50_000)
     rng = np.random.default_rng(0)
@@ -49,7 +49,7 @@ def test_discounts_grow_with_counts():
 def test_no_labels_give_no_telling_words(spark):
     docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert model.excess == {} and toxicity.drop_toxic(docs, model).count() == 2
+    assert model.numbers == {} and toxicity.drop_toxic(docs, model).count() == 2
 
 
 def test_toxic_words_with_a_single_context(spark):
@@ -61,4 +61,42 @@ def test_toxic_words_with_a_single_context(spark):
     model = toxicity.fit(docs, docs.where("doc_id < 320").select("doc_id", "toxic"))
     kept = {r.doc_id for r in toxicity.drop_toxic(docs.where("doc_id >= 320"), model).collect()}
     assert kept == {i for i in range(320, 400) if i % 4}
-    assert min(model.excess.values()) < 0 < max(model.excess.values())
+    assert model.ratio.min() < 1 < model.ratio.max()
+
+
+def plain_text(rng) -> list[str]:
+    return list(rng.choice([a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"], 60))
+
+
+def test_toxic_word_pairs(spark):
+    # Made-up texts: the same two words are an insult in one order and harmless in the other.
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(800):
+        text = plain_text(rng)
+        text[30:30] = ["drop", "dead"] if i % 4 == 0 else ["dead", "drop"]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id < 600").select("doc_id", "toxic"))
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs.where("doc_id >= 600"), model).collect()}
+    assert kept == {i for i in range(600, 800) if i % 4}
+
+
+def test_labels_without_a_signal_drop_nothing(spark):
+    rng = np.random.default_rng(5)
+    docs = spark.createDataFrame([(i, " ".join(plain_text(rng)), int(i % 4 == 0)) for i in range(800)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id < 600").select("doc_id", "toxic"))
+    assert toxicity.drop_toxic(docs, model).count() == 800
+
+
+def test_word_likelihoods_match_a_plain_computation():
+    # A class in which three words follow 4, 1 and 0 different words, and their shares of the whole corpus.
+    contexts, shared = [4, 1, 0], [0.5, 0.3, 0.2]
+    off = toxicity.discounts({4: 1, 1: 1, 0: 1})
+    taken = [off[3], off[1], 0.0]
+    want = []
+    for n, d, p in zip(contexts, taken, shared):
+        own = (n - d) / 5 + sum(taken) / 5 * p
+        trust = 5 * p / (5 * p + 0.3)
+        want.append(trust * own + (1 - trust) * p)
+    np.testing.assert_allclose(toxicity.likelihood(np.array(contexts), np.array(shared), 0.3), want)
