@@ -3,9 +3,11 @@
 Iterative proportional fitting: documents are summed into cells, one for each
 combination of levels. Each sweep scales the cells to the target shares of one
 column after the other, until all of them hold. Targets that are not given are
-the shares of one tempered table of cells, so they can all hold at once. A document is then kept with a
-probability in proportion to its cell's weight; the largest weight keeps all of
-its documents, so no probability has to be cut off and the shares hold.
+the shares of one tempered table of cells, so they can all hold at once.
+
+A cell's weight says how often each of its documents is wanted. Where that is less than once, documents are
+drawn with that probability; where it is more, they are to be repeated. However small one source is, the sample
+of the others therefore keeps its size.
 
 Cells, shares and weights stay in DataFrames: there may be any number of sources.
 """
@@ -22,7 +24,10 @@ from cardfuse.session import staged
 MARGINS = ("source", "lang", "topic")
 # Tokens of a cell become their power: 1 keeps the mix, 0 evens the cells out.
 TEMPER = 0.7
-TOLERANCE, SWEEPS = 0.001, 100
+# Shares may be off by this part of themselves, which is less than chance adds when documents are drawn.
+TOLERANCE = 0.01
+# Sweeps after which contradictory targets are told from slow ones.
+PATIENCE = 64
 
 
 def token_estimate(text: Column) -> Column:
@@ -46,12 +51,12 @@ def tempered(cells: DataFrame, temper: float = TEMPER) -> DataFrame:
     return cells.where("tokens > 0").withColumn("tokens", F.pow("tokens", F.lit(temper)))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = TOLERANCE, sweeps: int = SWEEPS) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = TOLERANCE, patience: int = PATIENCE) -> DataFrame:
     """``cells`` (levels and ``tokens``) with a ``weight`` under which tokens meet the target shares.
 
     A target is ``level, share`` for one column; shares are normalised over the levels that occur.
-    Levels without a target get no weight. Raises an error when targets contradict each other,
-    that is when they are not met after ``sweeps``.
+    Levels without a target get no weight. Sweeps go on until all shares hold; when targets contradict each
+    other, the shares stop coming closer, which raises an error.
     """
     goals = {}
     for name, target in targets.items():
@@ -63,7 +68,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     fitted = cells.where("tokens > 0").withColumn("weight", F.lit(1.0))
     for name, goal in goals.items():
         fitted = fitted.join(goal.select(name), name)
-    for _ in range(sweeps):
+    sweep, check, before = 0, patience, float("inf")
+    while True:
         for name, goal in goals.items():
             held = fitted.groupBy(name).agg(F.sum(F.col("tokens") * F.col("weight")).alias("held"))
             factor = held.join(goal, name).select(name, (F.col("goal") / F.col("held")).alias("factor"))
@@ -73,17 +79,23 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
                .select(F.abs(F.col("held") / F.col("goal") - 1).alias("off")) for name, goal in goals.items()]
         for more in off[1:]:
             off[0] = off[0].unionByName(more)
-        if (off[0].agg(F.max("off")).first()[0] or 0) <= tolerance:
+        worst, sweep = off[0].agg(F.max("off")).first()[0] or 0, sweep + 1
+        if worst <= tolerance:
             return fitted
-    raise ValueError(f"the target shares are not met after {sweeps} sweeps")
+        if sweep == check:
+            if worst > 0.9 * before:
+                raise ValueError(f"the target shares contradict each other: one is off by {worst:.1%} after {sweep} sweeps")
+            check, before = 2 * check, worst
 
 
-def with_probability(docs: DataFrame, text_col: str = "text", margins: Sequence[str] = MARGINS, temper: float = TEMPER,
-                     targets: Mapping[str, DataFrame] | None = None, out: str = "probability") -> DataFrame:
-    """``docs`` with the probability ``out`` of keeping each document.
+def with_copies(docs: DataFrame, text_col: str = "text", margins: Sequence[str] = MARGINS, temper: float = TEMPER,
+                targets: Mapping[str, DataFrame] | None = None, tokens: int | None = None, out: str = "copies") -> DataFrame:
+    """``docs`` with ``out``: how often each document is wanted, which may be a fraction.
 
-    ``targets`` gives ``level, share`` for a margin; others follow from the tempered corpus once it meets
-    those. Raises an error when the given targets contradict each other. NULL is a level of its own. Documents without text or without a target have probability 0.
+    ``targets`` gives ``level, share`` for a margin; others follow from the tempered corpus once it meets those.
+    Raises an error when the given targets contradict each other. ``tokens`` is the wanted size of the sample, by
+    default that of the corpus. NULL is a level of its own. Documents without text or without a target are wanted
+    0 times.
     """
     keys = {name: f"_{out}_{name}" for name in margins}
     keyed = docs.withColumns({key: _level(name) for name, key in keys.items()})
@@ -93,15 +105,11 @@ def with_probability(docs: DataFrame, text_col: str = "text", margins: Sequence[
     if given:
         aim = rake(aim, given).withColumn("tokens", F.col("tokens") * F.col("weight")).drop("weight")
     aim = staged(aim, "aim")
-    try:
-        fitted = rake(cells, {key: aim.groupBy(key).agg(F.sum("tokens").alias("share")) for key in keys.values()})
-    except ValueError:
-        # Levels that hardly mix are raked slowly; the table that the targets come from meets them as it is.
-        fitted = cells.join(aim.withColumnRenamed("tokens", "aim"), list(keys.values())).withColumn("weight", F.col("aim") / F.col("tokens"))
-    most = fitted.agg(F.max("weight")).first()[0] or 1.0
-    chances = fitted.select(*keys.values(), (F.col("weight") / most).alias(out))
+    fitted = rake(cells, {key: aim.groupBy(key).agg(F.sum("tokens").alias("share")) for key in keys.values()})
+    held, whole = (fitted.agg(F.sum(F.col("tokens") * F.col("weight"))).first()[0] or 1.0, cells.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = fitted.select(*keys.values(), (F.col("weight") * (whole if tokens is None else tokens) / held).alias(out))
     empty = F.coalesce(F.length(text_col), F.lit(0)) == 0
-    return (keyed.join(chances, list(keys.values()), "left").drop(*keys.values())
+    return (keyed.drop(out).join(wanted, list(keys.values()), "left").drop(*keys.values())
             .withColumn(out, F.when(empty, 0.0).otherwise(F.coalesce(out, F.lit(0.0)))))
 
 
@@ -110,11 +118,16 @@ def draw(probability: Column, *identity: Column) -> Column:
     return F.pmod(F.xxhash64(*identity, F.lit("draw")), F.lit(2 ** 40)) / F.lit(2.0 ** 40) < probability
 
 
-def sample_to_weights(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The sampled documents with their ``topic`` and ``probability``; the tokens kept meet the targets in expectation.
+def sample_to_weights(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokens: int | None = None,
+                      targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The sampled documents with their ``topic`` and ``copies``, how often to use each.
 
-    A ``topic`` column is used if there is one, else a coarse topic is read from the text's form.
+    Counted that often, their tokens meet the targets and the wanted size in expectation (see :func:`with_copies`).
+    A ``topic`` column is used if there is one, else a coarse topic is read from the text's form; a ``copies``
+    column is replaced.
     """
     known = docs if "topic" in docs.columns else docs.withColumn("topic", form_topic(F.col(text_col)))
-    drawn = with_probability(known.drop("probability"), text_col)
-    return drawn.where(draw(F.col("probability"), F.coalesce(F.col(id_col).cast("string"), F.col(text_col))))
+    whole = F.floor("copies")
+    more = draw(F.col("copies") - whole, F.coalesce(F.col(id_col).cast("string"), F.col(text_col)))
+    return (with_copies(known, text_col, targets=targets, tokens=tokens)
+            .withColumn("copies", (whole + F.coalesce(more, F.lit(False)).cast("int")).cast("int")).where("copies > 0"))
