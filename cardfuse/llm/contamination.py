@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardfuse.llm.naming import unused
 from cardfuse.session import staged
 
 WINDOW = 13
@@ -150,4 +151,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without contaminated documents; all others stay as they are."""
-    return with_contamination(docs, benchmark, out="_contamination").where("NOT _contamination.contaminated").select(docs.columns)
+    found = unused(docs, "contamination")
+    return with_contamination(docs, benchmark, out=found).where(~F.col(found)["contaminated"]).drop(found)

@@ -60,6 +60,7 @@ class QualityModel:
 
     def logit(self, rows: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
+        rows = rows[:, :len(w1)]
         x = np.clip((rows - self.centre) / self.spread, -6, 6)
         return np.tanh(x @ w1 + b1) @ w2 + b2[0] + self.shift
 
@@ -69,6 +70,10 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logit(np.array([measurements(t) for t in texts])), -30, 30)))
 
 
+# Gives every text a score of one half.
+UNDECIDED = QualityModel(np.zeros(1), np.ones(1), (np.zeros((1, 1)), np.zeros(1), np.zeros(1), np.zeros(1)))
+
+
 def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 3) -> QualityModel:
     """Minimise the non-negative unbiased risk with the sigmoid loss."""
     rng = np.random.default_rng(seed)
@@ -115,7 +120,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1) of the documents that may be learnt from.
     The share of good ones among at most ``checked`` of them estimates the class prior, and the
-    cut between the two classes is moved to a score of ``CUT``. Samples are chosen by a hash of the id.
+    cut between the two classes is moved to a score of ``CUT``. Samples are chosen by a hash of the id. Without
+    a trusted positive every score is one half.
     """
     order = F.xxhash64(F.col("id").cast("string"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
@@ -128,11 +134,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     # At most checked + 2 * sample rows of a few numbers each.
     rows = texts.join(F.broadcast(wanted), "id").select("label", "parts", measured("text").alias("x")).toPandas()
     if rows.empty:
-        raise ValueError("no document to learn from")
+        return UNDECIDED
     x = np.array(rows["x"].tolist())
     part = {name: np.array([name in p for p in rows["parts"]]) for name in ("checked", "positive", "any")}
     if not part["positive"].any():
-        raise ValueError("no trusted positive among the labels")
+        return UNDECIDED
     good = rows["label"].to_numpy() == 1
     prior = float(np.clip(good[part["checked"]].mean(), 0.05, 0.95))
     model = train(x[part["positive"]], x[part["any"]], prior)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardfuse.llm.naming import unused
+
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "checked_token")
 ASSIGN = re.compile(rb"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE)
@@ -128,8 +130,9 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets replaced in ``text`` and ``n_chars`` brought up to date where a text changed."""
-    clean = docs.withColumn("_clean", without_secrets("text"))
+    name = unused(docs, "clean")
+    clean = docs.withColumn(name, without_secrets("text"))
     if "n_chars" in docs.columns:
-        length = F.length("_clean").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", F.when(F.col("_clean") == F.col("text"), F.col("n_chars")).otherwise(length))
-    return clean.withColumn("text", F.col("_clean")).select(docs.columns)
+        length = F.length(name).cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("n_chars", F.when(F.col(name) == F.col("text"), F.col("n_chars")).otherwise(length))
+    return clean.withColumn("text", F.col(name)).select(docs.columns)

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardfuse.llm.naming import unused
 from cardfuse.session import staged
 
 # Labelled documents of each class that the class models are counted on, at most, and characters in all of them.
@@ -277,6 +278,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out:
     return docs.withColumn(out, _scorer(docs, model)(F.col(text_col)))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more; all others stay as they are."""
-    return toxicity(docs, model, out="_toxicity").where(F.col("_toxicity") < threshold).select(docs.columns)
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that score ``threshold`` or more; all others stay as they are, NULL and empty texts too."""
+    score = unused(docs, "toxicity")
+    return toxicity(docs, model, text_col, score).where(F.col(score) < threshold).drop(score)

@@ -34,6 +34,13 @@ def test_odd_texts_have_scores():
     assert ((scores >= 0) & (scores <= 1)).all() and scores[0] == scores[1]
 
 
+def test_quality_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for known in (docs, docs.limit(0)):
+        model = quality.fit(known, spark.createDataFrame([], "doc_id long, quality int"))
+        assert {r.quality_score for r in quality.quality(docs, model).collect()} == {0.5}
+
+
 def test_unbiased_risk_separates_unlabelled_text():
     rng = np.random.default_rng(1)
     good, bad = rng.normal(1, 0.5, (2000, 3)), rng.normal(-1, 0.5, (2000, 3))
