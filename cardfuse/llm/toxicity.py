@@ -23,11 +23,13 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +64,24 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
+class Vocabulary:
+    """The known words. Their table is built where texts are scored; the Spark driver only passes the words on."""
+
+    def __init__(self, known: pa.Array | pa.ChunkedArray):
+        self.known = known
+
+    def __len__(self) -> int:
+        return len(self.known)
+
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {w: i for i, w in enumerate(self.known.to_pylist())}
+
+    def at(self, tokens: list[str]) -> np.ndarray:
+        """The number of each word of a text, -1 for unknown ones."""
+        return np.array([self.numbers.get(w, -1) for w in tokens], dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """How much likelier toxic text makes each word, and each word after another one, than ordinary text does.
@@ -70,7 +90,7 @@ class ToxicityModel:
     the second word. A pair is the number of its first word times the number of words, plus that of its second.
     """
 
-    numbers: dict[str, int]
+    vocabulary: Vocabulary
     ratio: np.ndarray
     pairs: np.ndarray
     after: np.ndarray
@@ -78,9 +98,8 @@ class ToxicityModel:
     power: float = 1.0
     half: float = math.inf
 
-    def ratios(self, tokens: list[str]) -> np.ndarray:
-        """The ratio of every known word of a text."""
-        at = np.array([self.numbers.get(w, -1) for w in tokens], dtype=np.int64)
+    def ratios(self, at: np.ndarray) -> np.ndarray:
+        """The ratio of every word of a text, given by its numbers; 1 for unknown ones."""
         found = np.where(at >= 0, self.ratio[at], 1.0) if len(self.ratio) else np.ones(len(at))
         if len(self.pairs) and len(at) > 1:
             keys = at[:-1] * len(self.ratio) + at[1:]
@@ -91,12 +110,16 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         tokens = words(text)
-        if not tokens or not self.numbers:
+        if not tokens or not len(self.vocabulary):
             return 0.0
-        raw = float(np.log1p(self.share * (self.ratios(tokens) - 1)).sum()) / (len(tokens) + 20) ** self.power
+        raw = float(np.log1p(self.share * (self.ratios(self.vocabulary.at(tokens)) - 1)).sum()) / (len(tokens) + 20) ** self.power
         return (1 + math.tanh(raw / self.half - 1)) / 2
 
 
+# Gives every text a score of 0.
+NOTHING_KNOWN = ToxicityModel(Vocabulary(pa.array([], pa.string())), np.ones(0), np.zeros(0, dtype=np.int64), np.ones(0))
+
+
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     """Modified Kneser-Ney discounts of counts 0, 1, 2 and 3 or more."""
     n = [max(1, counts_of_counts.get(i, 0)) for i in range(5)]
@@ -201,47 +224,57 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     columns = [_column(k, part) for k in (0, 1) for part in PARTS]
     shared = staged(document_counts(docs, text_col), "document-counts")
     everywhere = float(shared.agg(F.sum("n_docs")).first()[0] or 1)
-    # The words and pairs come from a bounded amount of labelled text.
     contexts = pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).cast("int").alias(c) for c in columns))
-    vocabulary = contexts.join(shared, "word").orderBy("word").toPandas()
-    if not len(vocabulary) or not vocabulary["n_0"].any() or not vocabulary["n_1"].any():
-        return ToxicityModel({}, np.ones(0), np.zeros(0, dtype=np.int64), np.ones(0))
-    numbers = {w: i for i, w in enumerate(vocabulary["word"])}
-    base = vocabulary["n_docs"].to_numpy() / everywhere
-    several = pairs.where("n_0 + n_1 > 1 AND before <> ''").select("before", "word", *(F.col(c).cast("int") for c in columns)).toPandas()
-    keys = several.pop("before").map(numbers).to_numpy(np.int64) * len(numbers) + several.pop("word").map(numbers).to_numpy(np.int64)
+    vocabulary = staged(contexts.join(shared, "word").withColumn("number", F.monotonically_increasing_id()), "vocabulary")
+    # The words and pairs come from a bounded amount of labelled text; pairs reach the driver as numbers only.
+    known = vocabulary.orderBy("number").toArrow()
+    contexts = {c: known[c].to_numpy() for c in columns}
+    if not contexts["n_0"].any() or not contexts["n_1"].any():
+        return NOTHING_KNOWN
+    terms = Vocabulary(known["word"].combine_chunks())
+    base = known["n_docs"].to_numpy() / everywhere
+    first = vocabulary.select(F.col("word").alias("before"), F.col("number").alias("first"))
+    several = (pairs.where("n_0 + n_1 > 1").join(first, "before").join(vocabulary.select("word", F.col("number").alias("second")), "word")
+               .select("first", "second", *(F.col(c).cast("smallint") for c in columns)).toArrow())
+    first, second = (np.searchsorted(known["number"].to_numpy(), several[c].to_numpy()) for c in ("first", "second"))
+    keys = first * np.int64(len(terms)) + second
     order = np.argsort(keys)
+    keys, seen = keys[order], {c: several[c].to_numpy()[order] for c in columns}
+    del known, several, first, second, order
     totals = pairs.agg(*(F.sum(c).alias(c) for c in columns), *(F.count_if(F.col(c) == i).alias(f"{c}_{i}") for c in columns for i in range(1, 5))).first()
 
-    def model(part: int, backoff: float) -> ToxicityModel:
+    def ratio(part: int, backoff: float) -> np.ndarray:
+        ordinary, toxic = (likelihood(contexts[_column(k, part)], base, backoff) for k in (0, 1))
+        return (toxic / ordinary).astype(np.float32)
+
+    def after(part: int) -> np.ndarray:
         names = [_column(k, part) for k in (0, 1)]
-        seen = [several[c].to_numpy()[order] for c in names]
-        both = (seen[0] + seen[1]) / max(1, totals[names[0]] + totals[names[1]])
-        after = [pair_likelihood(n, both, totals[c], discounts({i: totals[f"{c}_{i}"] for i in range(1, 5)})) for n, c in zip(seen, names)]
-        alone = [likelihood(vocabulary[c].to_numpy(np.int64), base, backoff) for c in names]
-        return ToxicityModel(numbers, (alone[1] / alone[0]).astype(np.float32), keys[order], (after[1] / after[0]).astype(np.float32))
+        both = (seen[names[0]].astype(np.int64) + seen[names[1]]) / max(1, totals[names[0]] + totals[names[1]])
+        ordinary, toxic = (pair_likelihood(seen[c], both, totals[c], discounts({i: totals[f"{c}_{i}"] for i in range(1, 5)})) for c in names)
+        return (toxic / ordinary).astype(np.float32)
 
-    parts = {part: [model(part, backoff) for backoff in BACKOFFS] for part in range(FOLDS)}
-    sent = docs.sparkSession.sparkContext.broadcast((numbers, keys[order], {part: [(m.ratio, m.after) for m in ms] for part, ms in parts.items()}))
+    sent = docs.sparkSession.sparkContext.broadcast(
+        (terms, keys, {part: ([ratio(part, backoff) for backoff in BACKOFFS], after(part)) for part in range(FOLDS)}))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def sums(text: pd.Series, fold: pd.Series) -> pd.Series:
         """Number of words, and the sum of their log ratios under each choice."""
         known, at, each = sent.value
-        choices = {part: [ToxicityModel(known, ratio, at, after) for ratio, after in arrays] for part, arrays in each.items()}
+        choices = {part: [ToxicityModel(known, ratio, at, after) for ratio in ratios] for part, (ratios, after) in each.items()}
         found = []
-        for tokens, part in zip(map(words, text), fold):
-            ratios = [m.ratios(tokens) - 1 for m in choices[part]]
-            found.append([float(len(tokens)), *(float(np.log1p(share * r).sum()) for r in ratios for share in SHARES)])
+        for at_word, part in zip(map(known.at, map(words, text)), fold):
+            ratios = [m.ratios(at_word) - 1 for m in choices[part]]
+            found.append([float(len(at_word)), *(float(np.log1p(share * r).sum()) for r in ratios for share in SHARES)])
         return pd.Series(found)
 
-    scored = sample.select("label", sums("text", "fold").alias("sums")).toPandas()
-    summed, label = np.array(scored["sums"].tolist()), scored["label"].to_numpy()
+    scored = sample.select("label", sums("text", "fold").alias("sums")).toArrow()
+    summed, label = np.array(scored["sums"].to_pylist()), scored["label"].to_numpy()
+    sent.destroy()
     choices = list(product(enumerate(product(BACKOFFS, SHARES), 1), LENGTH_POWERS))
     found = [best_threshold(summed[:, i] / (summed[:, 0] + 20) ** power, label) for (i, _), power in choices]
     best = max(range(len(choices)), key=lambda i: found[i][:2])
     (_, (backoff, share)), power = choices[best]
-    return replace(model(-1, backoff), share=share, power=power, half=found[best][2])
+    return ToxicityModel(terms, ratio(-1, backoff), keys, after(-1), share, power, found[best][2])
 
 
 def best_threshold(raw: np.ndarray, label: np.ndarray) -> tuple[float, float, float]:

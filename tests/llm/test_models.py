@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cardfuse.llm import jobs, quality, toxicity
@@ -25,7 +26,7 @@ def test_held_out_toxicity(spark, data_root):
 
 
 def test_odd_texts_have_scores():
-    model = toxicity.ToxicityModel({"vile": 0}, np.array([900.0]), np.zeros(0, dtype=np.int64), np.ones(0), half=0.02)
+    model = toxicity.ToxicityModel(toxicity.Vocabulary(pa.array(["vile"])), np.array([900.0]), np.zeros(0, dtype=np.int64), np.ones(0), half=0.02)
     assert [model.score(t) for t in (None, "", "123 !!")] == [0, 0, 0]
     assert model.score("vile") > 0.5 > model.score("fine " * 50_000)
     rng = np.random.default_rng(0)
@@ -56,7 +57,7 @@ def test_discounts_grow_with_counts():
 def test_no_labels_give_no_telling_words(spark):
     docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert model.numbers == {} and toxicity.drop_toxic(docs, model).count() == 2
+    assert len(model.vocabulary) == 0 and toxicity.drop_toxic(docs, model).count() == 2
 
 
 def test_toxic_words_with_a_single_context(spark):
