@@ -38,10 +38,12 @@ def test_output_names_are_unique(spark, sf0001):
         assert len({c.lower() for c in df.columns}) == len(df.columns)
 
 
-def test_latest_version_takes_one_shuffle_and_one_sort(spark, sf001):
+def test_latest_version_is_reduced_before_its_only_shuffle(spark, sf001):
     plan = reports.txn_dedup_latest(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
-    assert len(re.findall(r"\bSort \[", plan)) == 1
+    # A plan lists what happens first last. Each side of the shuffle sorts once.
+    assert plan.index("Exchange hashpartitioning") < plan.index("partial_max_by")
+    assert len(re.findall(r"\bSort \[", plan)) == 2
 
 
 def test_listing_output_columns_reads_no_label_files(spark, sf001):
