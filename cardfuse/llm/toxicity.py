@@ -270,6 +270,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     scored = sample.select("label", sums("text", "fold").alias("sums")).toArrow()
     summed, label = np.array(scored["sums"].to_pylist()), scored["label"].to_numpy()
     sent.destroy()
+    # Arrow keeps freed memory for itself otherwise, and the Spark driver may have little.
+    pa.default_memory_pool().release_unused()
     choices = list(product(enumerate(product(BACKOFFS, SHARES), 1), LENGTH_POWERS))
     found = [best_threshold(summed[:, i] / (summed[:, 0] + 20) ** power, label) for (i, _), power in choices]
     best = max(range(len(choices)), key=lambda i: found[i][:2])
