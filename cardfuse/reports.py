@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardfuse.operators import keys
 from cardfuse.operators.approx import approx_distinct_per_key, approx_quantiles_per_key, heavy_hitters
-from cardfuse.plans import activity, analytics, dimensions, fusion, history, links, models, quality
+from cardfuse.plans import activity, analytics, dimensions, fusion, history, links, models, monitoring, quality
 from cardfuse.sources import json_files
 from cardfuse.session import scratch_path, staged
 from cardfuse.sinks.csv import csv_sink
@@ -391,6 +391,36 @@ def fraud_history_features(spark: SparkSession, folder: str) -> DataFrame:
     return history.fraud_history_features(t.card_txns, t.fraud_labels)
 
 
+# ---------------------------------------------------------------- monitoring
+
+def cloned_card_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.cloned_card_suspects(_t(spark, folder).card_txns)
+
+
+def merchant_directory(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return monitoring.merchant_directory(t.card_txns, t.mcc_files)
+
+
+def fraud_losses_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return monitoring.fraud_losses_monthly(t.card_txns, t.fraud_labels)
+
+
+def alert_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return monitoring.alert_scorecard(t.card_txns, t.cards, t.fraud_labels)
+
+
+def feature_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.feature_drift_monthly(_t(spark, folder).card_txns)
+
+
+def fraud_risk_network(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return monitoring.fraud_risk_network(t.card_txns, t.fraud_labels)
+
+
 # ---------------------------------------------------------------- graph and models
 
 def user_link_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cardfuse import reports
-from cardfuse.plans import activity_sql, analytics_sql, history_sql, quality_sql
+from cardfuse.plans import activity_sql, analytics_sql, history_sql, monitoring_sql, quality_sql
 from tests.conftest import duck
 from tests.rows import assert_same_rows
 
@@ -52,6 +52,10 @@ CASES = {
     "fuse_delta_export": history_sql.FUSE_DELTA_EXPORT_SQL,
     "merchant_compromise_scan": history_sql.MERCHANT_COMPROMISE_SCAN_SQL,
     "fraud_history_features": history_sql.FRAUD_HISTORY_FEATURES_SQL,
+    "cloned_card_suspects": monitoring_sql.CLONED_CARD_SUSPECTS_SQL,
+    "fraud_losses_monthly": monitoring_sql.FRAUD_LOSSES_MONTHLY_SQL,
+    "alert_scorecard": monitoring_sql.ALERT_SCORECARD_SQL,
+    "feature_drift_monthly": monitoring_sql.FEATURE_DRIFT_MONTHLY_SQL,
 }
 
 
