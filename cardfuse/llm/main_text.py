@@ -1,16 +1,20 @@
 """Main text of web pages, without the templates of their sites.
 
-A page is read into blocks of text. Elements that never hold main text, such as
-menus, footers, forms, adverts and comments, are left out by their tag, role or
-class. If the page marks its article, only the article's blocks can be its text.
-
-What else belongs to a site's template shows in its pages: the elements around
-each block are hashed, Spark counts on how many different pages of a host each
-hash stands, and elements that recur are removed. Copies of a page count once,
-and so does an article that several pages show, so a text that was published
-many times is not mistaken for a template. Headings, paragraphs and other lines
-of an article may recur in different articles ("Ingredients") and stay, unless
-they lie in a larger element that recurs or have a class of their own.
+A page is read into blocks of text and the elements around them, menus and adverts included. Elements
+are hashed, Spark counts on how many different pages of a host each hash stands, and elements that
+recur are removed:
+
+* by their shape (tags and classes), since the words of menus, footers and adverts change from page to
+  page. This holds outside the article, for elements named as a menu or the like, and for lists of links
+  with a class of their own;
+* by their text everywhere else. Headings, paragraphs and other lines of an article may recur in
+  different articles ("Ingredients") and stay, unless they lie in a larger element that recurs or have a
+  class of their own.
+
+Copies of a page count once, and so does an article that several pages show, so a text that was published
+many times is not mistaken for a template. What does not recur, as on sites of few pages, is then judged by
+its marks: text outside a marked article goes, and so do elements that their tag, role or class names as
+no main text.
 """
 
 from __future__ import annotations
@@ -19,11 +23,12 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardfuse.session import staged
@@ -31,10 +36,11 @@ from cardfuse.session import staged
 # Different pages of one host on which an element must stand to count as template.
 RECURRING = 5
 
+# A tag that never ends takes the rest of the page, as in browsers, so no page is scanned more than once or twice.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>?"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -53,23 +59,31 @@ WORDS = re.compile(r"[A-Za-z][a-z]*")
 CLASS = re.compile(r"(?<![^\s\"'])class\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 
-class Element(NamedTuple):
-    """An open element; ``article`` is the number of the outermost article around it, or 0."""
+# Block hashes are combined as digits of a number to this base, modulo a prime.
+BASE, PRIME = 0x1F3D5B79A2C4E687, (1 << 61) - 1
+
+
+@dataclass(slots=True)
+class Element:
+    """An element and the blocks that it holds; ``article`` is the outermost article around it."""
 
     tag: str
-    number: int
+    css: str
+    parent: Element | None
     dropped: bool
     inside: bool
-    article: int
+    article: Element | None
+    start: int
+    end: int = 0
+    shapes: list[int] = field(default_factory=list)
+    shape: int = 0
+    holds_article: bool = False
 
 
 class Block(NamedTuple):
-    """A text and the numbers of the elements around it, from the outermost to the innermost."""
-
     text: str
-    around: list[int]
-    inside: bool
-    article: int
+    element: Element | None
+    linked: bool
 
 
 def _is_dropped(tag: str, attrs: str, in_article: bool) -> bool:
@@ -83,29 +97,61 @@ def _is_dropped(tag: str, attrs: str, in_article: bool) -> bool:
     if "display:none" in values.get("style", "").replace(" ", "").lower():
         return True
     named = f"{values.get('class', '')} {values.get('id', '')}"
-    return any(w.lower() in NAMES for w in WORDS.findall(named))
+    # A line of an article is no advert for a name that only begins like one, such as "share-price".
+    names = named.split() if in_article and tag in LINES else WORDS.findall(named)
+    return any(w.lower() in NAMES for w in names)
 
 
-def blocks(html: str | None) -> tuple[list[Block], set[int]]:
-    """The blocks of a page, and the numbers of the elements that are plain lines of an article."""
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little") % PRIME
+
+
+def blocks(html: str | None) -> tuple[list[Block], list[Element]]:
+    """The blocks of a page in order, and its block elements."""
     stack: list[Element] = []
+    elements: list[Element] = []
     found: list[Block] = []
     parts: list[str] = []
-    lines: dict[int, tuple[str, str]] = {}
-    number, past = 0, 0
+    open_tags: Counter[str] = Counter()
+    links, unlinked, past = 0, False, 0
 
     def end_block() -> None:
+        nonlocal unlinked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                found.append(Block(text, [s.number for s in stack if s.tag in BLOCK],
-                                   bool(stack) and stack[-1].inside, stack[-1].article if stack else 0))
+                found.append(Block(text, stack[-1] if stack else None, not unlinked))
             parts.clear()
+        unlinked = False
+
+    def close(first: int) -> None:
+        """End the open elements from position ``first`` on."""
+        nonlocal links
+        if any(e.tag in BLOCK for e in stack[first:]):
+            end_block()
+        while len(stack) > first:
+            e = stack.pop()
+            e.end = len(found)
+            links -= e.tag == "a"
+            open_tags[e.tag] -= 1
+            # Repeated children count once, so that menus of any length are alike.
+            e.shape = _digest(f"{e.tag} {e.css} {e.shapes}")
+            if stack:
+                if not stack[-1].shapes or stack[-1].shapes[-1] != e.shape:
+                    stack[-1].shapes.append(e.shape)
+                stack[-1].holds_article |= e.holds_article or e.tag in ("article", "main")
+            e.shapes = []
 
     html = html or ""
+
+    def add(text: str) -> None:
+        nonlocal unlinked
+        parts.append(text)
+        unlinked = unlinked or not links and not text.isspace()
+
     for m in TOKEN.finditer(html):
-        if m.start() > past and not (stack and stack[-1].dropped):
-            parts.append(html[past:m.start()])
+        if m.start() > past:
+            add(html[past:m.start()])
         past = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -116,100 +162,135 @@ def blocks(html: str | None) -> tuple[list[Block], set[int]]:
             parts.append(" ")
         if m["end"]:
             # A stray end tag, or one that would leave its article, closes nothing.
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if open_tags[tag] else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i].tag in ("article", "main", "body") and tag not in ("article", "main", "body", "html"):
                     break
         elif tag not in VOID and not m["attrs"].endswith("/"):
             closes = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCK else set())
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if any(open_tags[t] for t in closes) else ():
                 if stack[i].tag in closes:
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i].tag in BLOCK:
                     break
-            inside = tag in ("article", "main") or bool(stack) and stack[-1].inside
-            dropped = bool(stack) and stack[-1].dropped or _is_dropped(tag, m["attrs"], bool(stack) and stack[-1].inside)
-            number += 1
-            article = stack[-1].article if stack and stack[-1].article else number if tag == "article" else 0
-            if article and tag in LINES:
-                named = CLASS.search(m["attrs"]) if m["attrs"] else None
-                lines[number] = (tag, named[1] if named else "")
-            stack.append(Element(tag, number, dropped, inside, article))
-    if not (stack and stack[-1].dropped):
-        parts.append(html[past:])
+            around = stack[-1] if stack else None
+            inside = bool(around and around.inside)
+            css = CLASS.search(m["attrs"]) if m["attrs"] else None
+            e = Element(tag, css[1] if css else "", around, bool(around and around.dropped) or _is_dropped(tag, m["attrs"], inside),
+                        inside or tag in ("article", "main"), around and around.article, len(found))
+            if tag == "article" and not e.article:
+                e.article = e
+            links += tag == "a"
+            open_tags[tag] += 1
+            stack.append(e)
+            if tag in BLOCK:
+                elements.append(e)
+    if past < len(html):
+        add(html[past:])
     end_block()
-    # A class that several lines share is the article's style and names none of them.
-    shared = Counter(lines.values())
-    return found, {n for n, line in lines.items() if not line[1] or shared[line] > 1}
-
-
-def _digest(texts: list[str]) -> int:
-    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    close(0)
+    return found, elements
 
 
 def read_page(html: str | None) -> dict[str, object]:
     """What a page tells of its site, and the texts that may be its own.
 
-    ``elements`` are hashes of the texts of all elements and blocks, each with the hash of the article or
-    page that it stands in (``places``). ``texts`` are the blocks of the article, or all if none is marked;
-    ``removed_by`` has the hashes that remove each of them when they recur.
+    ``elements`` are hashes of all elements and blocks, each with the hash of the article or page that it stands
+    in (``places``). ``texts`` has the page's blocks in order, NULL where marks tell that a block is no main text.
+    ``removable`` are the hashes that remove the blocks from ``starts`` up to ``ends`` when they recur.
     """
-    found, plain = blocks(html)
-    marked = any(block.inside for block in found)
-    kept = [block for block in found if block.inside or not marked]
-    inner: dict[int, list[str]] = {}
-    for block in found:
-        for element in block.around:
-            inner.setdefault(element, []).append(block.text)
-    whole = {element: _digest(texts) for element, texts in inner.items()}
-    page = _digest([block.text for block in kept])
+    found, elements = blocks(html)
+    dropped = [bool(b.element and b.element.dropped) for b in found]
+    marked = any(b.element.inside for b, d in zip(found, dropped) if b.element and not d)
+    kept = [not d and (not marked or b.element is not None and b.element.inside) for b, d in zip(found, dropped)]
+    # Hash and number of the blocks up to each position; dropped ones leave both as they are. Likewise the unlinked ones.
+    own = [_digest(b.text) for b in found]
+    hashes, counts, unlinked, powers, page = [0], [0], [0], [1], 0
+    for value, block, gone, keep in zip(own, found, dropped, kept):
+        hashes.append(hashes[-1] if gone else (hashes[-1] * BASE + value) % PRIME)
+        counts.append(counts[-1] + (not gone))
+        unlinked.append(unlinked[-1] + (not block.linked))
+        powers.append(powers[-1] * BASE % PRIME)
+        page = (page * BASE + value) % PRIME if keep else page
+
+    def whole(e: Element) -> int:
+        return (hashes[e.end] - hashes[e.start] * powers[counts[e.end] - counts[e.start]]) % PRIME
+
+    # A class that several lines share is the article's style and names none of them.
+    shared = Counter((e.tag, e.css) for e in elements if e.article and e.tag in LINES)
+    plain = {id(e) for e in elements if e.article and e.tag in LINES and (not e.css or shared[e.tag, e.css] > 1)}
+    articles = {whole(e) for e in elements if e.article is e}
     seen: set[tuple[int, int]] = set()
-    removed_by = []
-    for block in found:
-        own, article = _digest([block.text]), whole.get(block.article)
-        # An element that holds nothing but the article stands for the article.
-        seen.update((whole[e], article if block.article and (e >= block.article or whole[e] == article) else page) for e in block.around)
-        seen.add((own, article if block.article else page))
-        if block.inside or not marked:
-            hashes = {whole[e] for e in block.around if e not in plain}
-            if not (block.article and (block.around[-1] in plain or block.around[-1] == block.article)):
-                hashes.add(own)
-            removed_by.append(sorted(hashes - {article}))
-    return {"page": page, "texts": [block.text for block in kept], "removed_by": removed_by,
+    removable: set[tuple[int, int, int]] = set()
+    for e in elements:
+        if e.end == e.start:
+            continue
+        article = whole(e.article) if e.article else None
+        if counts[e.end] > counts[e.start]:
+            text = whole(e)
+            # An element that holds nothing but the article stands for the article.
+            seen.add((text, article if e.article else text if text in articles else page))
+            if id(e) not in plain and text not in articles:
+                removable.add((text, e.start, e.end))
+        links = e.end - e.start > 1 and unlinked[e.end] == unlinked[e.start] and (e.css or not e.inside)
+        if not e.holds_article and e.tag not in ("html", "body", "main", "article") and (e.dropped or links or marked and not e.inside):
+            # Shapes are negative, texts are not.
+            seen.add((-1 - e.shape, page))
+            removable.add((-1 - e.shape, e.start, e.end))
+    for i, (value, block, gone) in enumerate(zip(own, found, dropped)):
+        if gone:
+            continue
+        e = block.element
+        while e and e.tag not in BLOCK:
+            e = e.parent
+        article = e.article if e else None
+        seen.add((value, whole(article) if article else page))
+        if not (article and (id(e) in plain or e is article)) and value not in articles:
+            removable.add((value, i, i + 1))
+    columns = list(zip(*sorted(removable))) or [(), (), ()]
+    return {"page": page, "texts": [b.text if keep else None for b, keep in zip(found, kept)],
+            "removable": columns[0], "starts": columns[1], "ends": columns[2],
             "elements": [e for e, _ in seen], "places": [p for _, p in seen]}
 
 
 def main_text(pages: DataFrame, recurring: int = RECURRING) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every page.
+    """``page_id, url, text, n_chars, n_template`` for every page.
 
     Blocks are in page order, one to a line, with single spaces; character references are decoded.
     A page without main text, or without HTML, has the empty text. An element is template when it
-    stands on ``recurring`` different pages, or in as many articles, of its host. Pages without a URL share one host.
+    stands on ``recurring`` different pages, or in as many articles, of its host; ``n_template`` counts the
+    blocks that went for that reason. Pages without a URL share one host.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             read_pages = pd.DataFrame([read_page(html) for html in batch["html"]], index=batch.index,
-                                      columns=["page", "texts", "removed_by", "elements", "places"])
+                                      columns=["page", "texts", "removable", "starts", "ends", "elements", "places"])
             yield pd.concat([batch[["page_id", "url"]], read_pages], axis=1)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     kept = pages.select("page_id", "url", "html")
     types = {f.name: f.dataType.simpleString() for f in kept.schema}
-    parsed = staged(kept.mapInPandas(read, f"page_id {types['page_id']}, url string, page bigint, texts array<string>, "
-                                           "removed_by array<array<bigint>>, elements array<bigint>, places array<bigint>")
+    parsed = staged(kept.mapInPandas(read, f"page_id {types['page_id']}, url string, page bigint, texts array<string>, removable array<bigint>, "
+                                           "starts array<int>, ends array<int>, elements array<bigint>, places array<bigint>")
                     .withColumn("host", host), "pages")
     template = (parsed.select("host", F.explode(F.arrays_zip("elements", "places")).alias("at"))
                 .select("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).distinct()
                 .groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring).select("host", "element"))
-    removable = parsed.select("host", "page", F.explode(F.flatten("removed_by")).alias("element")).distinct()
+    removable = parsed.select("host", "page", F.explode("removable").alias("element")).distinct()
     # Copies of a page share one row.
     recurs = staged(removable.join(template, ["host", "element"]).groupBy("host", "page")
                     .agg(F.collect_list("element").alias("recurs")), "recurring-elements")
-    left = F.filter(F.arrays_zip("texts", "removed_by"),
-                    lambda block: ~F.coalesce(F.arrays_overlap(block["removed_by"], F.col("recurs")), F.lit(False)))
+
+    def left(spans: Column) -> Column:
+        return F.filter("texts", lambda text, i: ~F.exists(spans, lambda s: (s["starts"] <= i) & (i < s["ends"])))
+
+    spans = F.filter(F.arrays_zip("removable", "starts", "ends"), lambda s: F.coalesce(F.array_contains("recurs", s["removable"]), F.lit(False)))
+    # The one-element array keeps the spans from being computed again for every text.
+    texts = F.transform(F.array(spans), left)[0]
     return (parsed.join(recurs, ["host", "page"], "left")
-            .select("page_id", "url", F.array_join(F.transform(left, lambda block: block["texts"]), "\n").alias("text"))
-            .withColumn("n_chars", F.length("text").cast("bigint")))
+            .select("page_id", "url", F.transform(F.array(texts), lambda t: F.struct(
+                F.array_join(t, "\n").alias("text"), (F.size("texts") - F.size(t)).cast("bigint").alias("n_template")))[0].alias("found"))
+            .select("page_id", "url", "found.text", F.length("found.text").cast("bigint").alias("n_chars"), "found.n_template"))
