@@ -18,12 +18,17 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardfuse.llm.near_duplicates import word_hashes, words
+from cardfuse.session import staged
 
 BITS = 64
+# Terms that vote at a time, which bounds the memory for texts with many different words.
+VOTERS = 16_384
+# Documents are near when their fingerprints differ in at most this many bits; those whose id is divisible by ASKED are searched for.
+RADIUS, ASKED = 3, 20
 # Documents that one bucket of the id order holds, about, and the most buckets.
 BUCKET_ROWS, MOST_BUCKETS = 4_000, 10_000
 
@@ -36,9 +41,10 @@ def fingerprint(text: str | None) -> int:
     pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (h[1:] >> np.uint64(1))
     pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     terms, counts = np.unique(np.concatenate((h, pairs)), return_counts=True)
-    bits = np.unpackbits(terms.view(np.uint8).reshape(-1, 8), axis=1)
-    weights = (1 + np.log(counts)).astype(np.float32)
-    votes = weights @ bits.astype(np.float32) * 2 - weights.sum()
+    weights, votes = 1 + np.log(counts), np.zeros(BITS)
+    for at in range(0, len(terms), VOTERS):
+        bits = np.unpackbits(terms[at:at + VOTERS].view(np.uint8).reshape(-1, 8), axis=1)
+        votes += weights[at:at + VOTERS] @ (bits * 2.0 - 1)
     return int.from_bytes(np.packbits(votes > 0).tobytes(), "little")
 
 
@@ -69,7 +75,7 @@ def with_next(docs: DataFrame) -> DataFrame:
                                               .otherwise(F.array(F.struct(F.col("bucket"), F.lit(False).alias("guest")),
                                                                  F.struct(F.col("host").alias("bucket"), F.lit(True).alias("guest"))))))
             .select("at.bucket", "at.guest", "id", "text")
-            .repartition(max(ranges, 1), "bucket").sortWithinPartitions("bucket", "guest", F.desc("id"), "text"))
+            .repartitionById(ranges, F.col("bucket")).sortWithinPartitions("bucket", "guest", F.desc("id"), "text"))
 
 
 def edited(text: str, following: str) -> str:
@@ -83,7 +89,8 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
 
     The edited version ends in the beginning of the next document by descending ``doc_id``; the
     last document is followed by the first. NULL texts count as empty. Fingerprints are 16 hex digits.
-    Rows that share an id are ordered by text.
+    Rows that share an id are ordered by text. ``n_near`` is the number of other documents within ``RADIUS``
+    bits, searched for the documents whose id is divisible by ``ASKED`` and NULL for the rest.
     """
     rows = with_next(docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")))
 
@@ -103,8 +110,22 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                                              "near_edited", "near_next"]).astype({"doc_id": "Int64"})
 
-    return rows.mapInPandas(compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                                     "edited_fingerprint string, near_edited double, near_next double")
+    report = staged(rows.mapInPandas(compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
+                                              "edited_fingerprint string, near_edited double, near_next double"), "fingerprints")
+    return report.join(near_counts(report, F.col("doc_id") % ASKED == 0), "doc_id", "left")
+
+
+def near_counts(report: DataFrame, asked: Column) -> DataFrame:
+    """``doc_id, n_near``: for each of the ``asked`` documents, how many others have a fingerprint within ``RADIUS`` bits.
+
+    Documents with equal fingerprints are counted first and searched once.
+    """
+    signed = F.conv("fingerprint", 16, -10).cast("bigint")
+    known = report.groupBy(signed.alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
+    queries = report.where(asked).select("doc_id", signed.alias("query")).distinct()
+    near = (within_radius(queries.select(F.col("query").alias("fingerprint")), known, RADIUS).join(known, "fingerprint")
+            .groupBy("query").agg((F.sum("n") - 1).alias("n_near")))
+    return queries.join(near, "query").groupBy("doc_id").agg(F.max("n_near").alias("n_near"))
 
 
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, spare: int = 3) -> DataFrame:
