@@ -1,7 +1,8 @@
 """Approximate aggregates with stated error bounds.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), merged from
-  per-task sketches, so a hot merchant costs one sketch per task;
+* distinct counts: HyperLogLog++ (``approx_count_distinct``) over the distinct
+  pairs of key and value, dealt to tasks by key: a sketch takes 12 kB, so no
+  task should hold one for every key;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), each
   estimate an actual input value within ``1/accuracy`` of the exact rank;
 * heavy hitters: per-partition top-k counts merged across partitions (a
@@ -22,7 +23,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct non-NULL ``value`` per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(out))
+    # With the number given, adaptive execution does not merge the parts, whose sketches are larger than their rows.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = df.select(key, value).distinct().repartition(parts, key)
+    return pairs.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(out))
 
 
 def approx_quantiles_per_key(df: DataFrame, key: str, value: str, probabilities: dict[str, float],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardfuse import reports
 from cardfuse.operators import graph
+from cardfuse.operators.approx import approx_distinct_per_key
 from cardfuse.operators.graph import connected_components
 from cardfuse.plans.links import holder_edges
 from cardfuse.sources.tables import Tables
@@ -26,6 +27,15 @@ def test_distinct_cards_within_bound(spark, sf001):
         assert abs(est[m] - n) <= max(1, 0.05 * n), (m, est[m], n)
 
 
+def test_distinct_counts_of_many_small_keys(spark):
+    rows = spark.range(4_000).select((F.col("id") % 2_000).alias("k"), F.when(F.col("id") % 4 != 0, F.col("id")).alias("v"))
+    counted = approx_distinct_per_key(rows, "k", "v", "n")
+    # Sketches are only built once the rows are dealt by key; else every task would hold one for every key.
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("approx_count_distinct") < plan.index("Exchange")
+    assert {(r.k % 4, r.n) for r in counted.collect()} == {(0, 0), (1, 2), (2, 2), (3, 2)}
+
+
 def test_quantiles_within_rank_bound(spark, sf001):
     got = {r.mcc: r for r in reports.approx_amount_quantiles_by_mcc(spark, sf001).collect()}
     amounts = duck(sf001).sql(r"""
