@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardfuse.operators.keys import latest_per_key
+from cardfuse.session import staged
 
 
 def _merged(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -37,12 +38,18 @@ def merge_batch(batch: DataFrame, folder: str, number: int, key: str, order: str
     A row replaces the stored row of its key only when its ``order`` is later. Numbers rise with each batch; one
     that is not above the last merged number was merged before and is passed over. Tables of earlier batches stay
     until their owner removes them. Each merge writes the whole table, so batches should not be small next to it.
+
+    Only keys are compared at first. Rows whose key stands once, mostly all of them, are copied as they are; the
+    others are shuffled to find the latest.
     """
     spark = batch.sparkSession
     if number <= max(_merged(spark, folder), default=-1):
         return False
-    rows = current_rows(spark, folder, batch.schema).unionByName(batch)
-    latest_per_key(rows, key, order).write.parquet(f"{folder.rstrip('/')}/batch-{number:06d}-{uuid.uuid4().hex[:8]}")
+    rows = current_rows(spark, folder, batch.schema).unionByName(staged(batch, "batch"))
+    repeated = staged(rows.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > 1).select("_key"), "repeated-keys")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    latest = latest_per_key(rows.join(repeated, same, "left_semi"), key, order)
+    rows.join(repeated, same, "left_anti").unionByName(latest).write.parquet(f"{folder.rstrip('/')}/batch-{number:06d}-{uuid.uuid4().hex[:8]}")
     return True
 
 

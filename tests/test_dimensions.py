@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardfuse.operators.keys import latest_per_key
+from cardfuse.plans import dimensions
 from cardfuse.plans.dimensions import card_history_scd2, current_rows, merge_batch
 from cardfuse.sources.tables import Tables
 from tests.conftest import scratch_dir
@@ -46,3 +47,19 @@ def test_a_merge_that_stops_half_way_loses_nothing(spark):
     assert merge_batch(second, folder, 1, "id", "at")
     assert sorted(map(tuple, current_rows(spark, folder, first.schema).collect())) == [(i, 5 if i >= 5 else 0) for i in range(30)]
     assert merge_batch(first.limit(0), folder, 2, "id", "at") and current_rows(spark, folder, first.schema).count() == 30
+
+
+def test_only_rows_of_repeated_keys_are_shuffled(spark, monkeypatch):
+    compared = []
+
+    def recorded(rows, key, order):
+        compared.extend(r.id for r in rows.collect())
+        return latest_per_key(rows, key, order)
+
+    monkeypatch.setattr(dimensions, "latest_per_key", recorded)
+    folder, schema = f"{scratch_dir()}/table", "id long, at long, text string"
+    merge_batch(spark.createDataFrame([(1, 0, "a"), (2, 0, "b"), (None, 0, "c"), (3, 5, "d")], schema), folder, 0, "id", "at")
+    merge_batch(spark.createDataFrame([(2, 1, "e"), (None, 1, "f"), (3, 4, "g"), (4, 1, "h"), (4, 1, "h")], schema), folder, 1, "id", "at")
+    rows = {tuple(r) for r in current_rows(spark, folder, spark.createDataFrame([], schema).schema).collect()}
+    assert rows == {(1, 0, "a"), (2, 1, "e"), (None, 1, "f"), (3, 5, "d"), (4, 1, "h")}
+    assert sorted(compared, key=str) == [2, 2, 3, 3, 4, 4, None, None]
