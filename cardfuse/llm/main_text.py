@@ -276,21 +276,41 @@ def main_text(pages: DataFrame, recurring: int = RECURRING) -> DataFrame:
     parsed = staged(kept.mapInPandas(read, f"page_id {types['page_id']}, url string, page bigint, texts array<string>, removable array<bigint>, "
                                            "starts array<int>, ends array<int>, elements array<bigint>, places array<bigint>")
                     .withColumn("host", host), "pages")
-    template = (parsed.select("host", F.explode(F.arrays_zip("elements", "places")).alias("at"))
-                .select("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).distinct()
-                .groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring).select("host", "element"))
-    removable = parsed.select("host", "page", F.explode("removable").alias("element")).distinct()
-    # Copies of a page share one row.
-    recurs = staged(removable.join(template, ["host", "element"]).groupBy("host", "page")
-                    .agg(F.collect_list("element").alias("recurs")), "recurring-elements")
-
-    def left(spans: Column) -> Column:
-        return F.filter("texts", lambda text, i: ~F.exists(spans, lambda s: (s["starts"] <= i) & (i < s["ends"])))
-
-    spans = F.filter(F.arrays_zip("removable", "starts", "ends"), lambda s: F.coalesce(F.array_contains("recurs", s["removable"]), F.lit(False)))
-    # The one-element array keeps the spans from being computed again for every text.
-    texts = F.transform(F.array(spans), left)[0]
-    return (parsed.join(recurs, ["host", "page"], "left")
+    # Shapes come first in the sorted hashes of a page. The pages of a site share a few layouts.
+    parsed = parsed.withColumn("layout", F.array_distinct(F.filter("removable", lambda e: e < 0)))
+    template = staged(parsed.select("host", F.explode(F.arrays_zip("elements", "places")).alias("at"))
+                      .select("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).distinct()
+                      .groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring).select("host", "element"),
+                      "template")
+
+    def that_recur(found: DataFrame, key: str, name: str) -> DataFrame:
+        """One row per host and ``key`` with its elements that are template, none where there are none."""
+        return staged(found.distinct().join(template, ["host", "element"]).groupBy("host", key).agg(F.collect_list("element").alias(name)), name)
+
+    spans = F.arrays_zip("removable", "starts", "ends")
+
+    def among(name: str, element: Column) -> Column:
+        return F.coalesce(F.array_contains(name, element), F.lit(False))
+
+    def cut(by: Column, start: Column, end: Column) -> Column:
+        return F.exists(by, lambda s: (s["starts"] <= start) & (end <= s["ends"]))
+
+    # Shapes are looked up per layout, and texts only where no shape removes them already. Both tables stay far
+    # smaller than the pages, so that the texts of the pages need no shuffle.
+    shapes = that_recur(parsed.select("host", "layout").distinct().select("host", "layout", F.explode("layout").alias("element")), "layout", "shapes")
+    parsed = parsed.join(shapes, ["host", "layout"], "left")
+    by_shape = F.filter(spans, lambda s: among("shapes", s["removable"]))
+    # The one-element arrays keep the spans from being computed again for every element or text.
+    others = F.transform(F.array(by_shape), lambda by: F.filter(spans, lambda s: (s["removable"] >= 0) & ~cut(by, s["starts"], s["ends"])))[0]
+    lines = that_recur(parsed.select("host", "page", F.explode(others).alias("at")).select("host", "page", F.col("at.removable").alias("element")),
+                       "page", "lines")
+
+    def left(by: Column) -> Column:
+        return F.filter("texts", lambda text, i: ~cut(by, i, i + 1))
+
+    removed = F.filter(spans, lambda s: among("shapes", s["removable"]) | among("lines", s["removable"]))
+    texts = F.transform(F.array(removed), left)[0]
+    return (parsed.join(lines, ["host", "page"], "left")
             .select("page_id", "url", F.transform(F.array(texts), lambda t: F.struct(
                 F.array_join(t, "\n").alias("text"), (F.size("texts") - F.size(t)).cast("bigint").alias("n_template")))[0].alias("found"))
             .select("page_id", "url", "found.text", F.length("found.text").cast("bigint").alias("n_chars"), "found.n_template"))
